@@ -41,14 +41,29 @@ def frequency_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return fe.frequency_index(imp, [c for c in FEATURE_COLUMNS if c not in multi])
 
 
+def ensure_checkpoint(df: DataFrame) -> DataFrame:
+    """Checkpoint into the session's checkpoint folder (set only when unset)."""
+    from adweave.session import ensure_checkpoint_dir
+    ensure_checkpoint_dir(df.sparkSession)
+    cached = df.persist()
+    out = cached.checkpoint()
+    cached.unpersist()
+    return out
+
+
 class Encoding:
     """Vocabularies, offsets and the global index of one training set."""
 
-    def __init__(self, train_rows: DataFrame, multi_columns):
+    def __init__(self, train_rows: DataFrame, multi_columns, materialize: bool = True):
         self.multi = multi_columns
-        self.vocab = fe.column_vocabularies(train_rows, multi_columns)
+        vocab = fe.column_vocabularies(train_rows, multi_columns)
+        # The vocabulary feeds every later step; a reliable checkpoint (written to
+        # the session's checkpoint folder) computes it once and cuts its lineage.
+        self.vocab = ensure_checkpoint(vocab) if materialize else vocab
         self.offsets = fe.feature_offsets(self.vocab)
         self.index = fe.global_vocabulary(self.vocab, self.offsets)
+        if materialize:
+            self.index = ensure_checkpoint(self.index)
 
     def size(self) -> int:
         return fe.vector_size(self.offsets)
