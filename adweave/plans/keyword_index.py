@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from adweave.operators import keywords as kw
 from adweave.operators.expansion import KeywordIndex
+from adweave.operators.neighbors import keyword_neighbors
 from adweave.operators.ordering import top_per_group
 from adweave.plans.common import out_dir, table
 from adweave.sinks.tables import TableSet, new_version, write_parquet
@@ -153,32 +154,6 @@ def keyword_index_preview(spark: SparkSession, data_dir: str) -> DataFrame:
                                       frames["kwid_kw"], frames["kw_kwid"], frames["app_kw"]))
 
 
-def keyword_neighbors(kw_app: DataFrame, norms: DataFrame, top: int = 20) -> DataFrame:
-    """For every keyword its ``top`` nearest other keywords by cosine of app counts.
-
-    The dot products come from a join of the long table with itself on app,
-    keeping each unordered pair once (smaller kwid on the left) and
-    pre-aggregating per pair; the pair rows of a popular app are spread by the
-    adaptive skew-join split.  Each pair is then mirrored and ranked.
-    """
-    a = kw_app.select(F.col("kwid").alias("k1"), "app", F.col("cnt").alias("c1"))
-    b = kw_app.select(F.col("kwid").alias("k2"), "app", F.col("cnt").alias("c2"))
-    pairs = (a.join(b, "app", "inner").filter(F.col("k1") < F.col("k2"))
-             .groupBy("k1", "k2")
-             .agg(F.count(F.lit(1)).cast("int").alias("shared_apps"),
-                  F.sum(F.col("c1") * F.col("c2")).alias("dot")))
-    n1 = norms.select(F.col("kwid").alias("k1"), F.col("norm").alias("n1"))
-    n2 = norms.select(F.col("kwid").alias("k2"), F.col("norm").alias("n2"))
-    den = F.col("n1") * F.col("n2")
-    scored = (pairs.join(n1, "k1").join(n2, "k2")
-              .withColumn("cosine", F.when(den == 0, F.lit(0.0)).otherwise(F.col("dot") / den)))
-    both = (scored.select(F.col("k1").alias("kwid"), F.col("k2").alias("neighbor"), "shared_apps", "cosine")
-            .unionByName(scored.select(F.col("k2").alias("kwid"), F.col("k1").alias("neighbor"),
-                                       "shared_apps", "cosine")))
-    ranked = top_per_group(both, ["kwid"], [F.desc("cosine"), F.asc("neighbor")], top, "place")
-    return ranked.select("kwid", "place", "neighbor", "shared_apps", "cosine")
-
-
 def all_keyword_neighbors(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
     kw_app = keyword_app_counts(spark, data_dir)
     return keyword_neighbors(kw_app, kw.keyword_norms(kw_app), top)
