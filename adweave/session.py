@@ -47,6 +47,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on storage every executor sees")
         configured = tempfile.mkdtemp(prefix="adweave-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir()
