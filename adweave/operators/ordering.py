@@ -6,6 +6,12 @@ range-partitioned on (group, order) instead, so a large group is spread over
 many partitions; each partition numbers its rows locally, and the totals of
 earlier partitions of the same group are added as offsets.  The offsets table
 has one row per (partition, group), so it stays small beside the data.
+
+The range-partitioned rows are read twice (local numbering and partition
+totals), and the two reads must see the same partition of every row.  Column
+pruning gives the two reads different plans, and each would sample its own
+range bounds, so the partitioned rows are checkpointed once into the session's
+checkpoint folder and both reads use that copy.
 """
 
 from __future__ import annotations
@@ -13,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adweave.session import ensure_checkpoint_dir
+
 
 def _sort_cols(order):
     return [F.col(o) if isinstance(o, str) else o for o in order]
@@ -35,6 +43,8 @@ def exclusive_running_sum(df: DataFrame, group_cols, order, value: Column | str
     ranged = (df.withColumn("_v", v.cast("long") if value is None else v)
               .repartitionByRange(n, *sort)
               .withColumn("_pid", F.spark_partition_id()))
+    ensure_checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     local_w = (Window.partitionBy("_pid", *group_cols).orderBy(*_sort_cols(order))
                .rowsBetween(Window.unboundedPreceding, -1))
     local = ranged.withColumn("_local", F.coalesce(F.sum("_v").over(local_w), F.lit(0)))
