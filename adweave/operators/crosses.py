@@ -118,9 +118,15 @@ def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr"
     distinct_rows = impressions.select("cid", *user_columns, *ad_columns).dropDuplicates(["cid"])
     crosses = explode_crosses(distinct_rows, ["cid"], user_columns, ad_columns)
     table = lookup.select(*CROSS_KEY, F.col(value_col).alias("_v"))
-    per_id = (crosses.join(table, CROSS_KEY, "inner")
-              .groupBy("cid")
-              .agg(F.count(F.lit(1)).cast("int").alias("matched"), F.avg("_v").alias("score")))
+    # The rates of one id are summed in ascending order, so ids with the same
+    # crosses get bit-equal scores whatever order the shuffle delivers them in;
+    # the list is bounded by the crosses of one row.
+    vals = (crosses.join(table, CROSS_KEY, "inner")
+            .groupBy("cid")
+            .agg(F.array_sort(F.collect_list("_v")).alias("_vals")))
+    per_id = vals.select("cid", F.size("_vals").cast("int").alias("matched"),
+                         (F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + x)
+                          / F.size("_vals")).alias("score"))
     return (impressions.select("cid", "day").join(per_id, "cid", "left")
             .select("cid", "day", F.coalesce("matched", F.lit(0)).alias("matched"), "score"))
 

@@ -27,13 +27,16 @@ def _sort_cols(order):
 
 
 def exclusive_running_sum(df: DataFrame, group_cols, order, value: Column | str | None,
-                          out_col: str, partitions: int | None = None) -> DataFrame:
+                          out_col: str, partitions: int | None = None,
+                          total_col: str | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``value`` over the rows before each row in its group.
 
     ``order`` is a list of column names or sort Columns (``F.desc(...)``) that
     must be a total order on the rows that matter; rows equal in it may appear
     in any order among themselves.  With ``value=None`` the result is the
-    0-based position of the row in its group.
+    0-based position of the row in its group.  With ``total_col`` the sum of
+    ``value`` over the whole group (its row count when ``value`` is None) is
+    added as well, taken from the small per-partition totals.
     """
     group_cols = list(group_cols)
     spark = df.sparkSession
@@ -51,17 +54,18 @@ def exclusive_running_sum(df: DataFrame, group_cols, order, value: Column | str
     totals = ranged.groupBy("_pid", *group_cols).agg(F.sum("_v").alias("_part"))
     off_w = (Window.partitionBy(*group_cols).orderBy("_pid")
              .rowsBetween(Window.unboundedPreceding, -1))
+    extra = [F.sum("_part").over(Window.partitionBy(*group_cols)).alias(total_col)] if total_col else []
     offsets = totals.select("_pid", *group_cols,
-                            F.coalesce(F.sum("_part").over(off_w), F.lit(0)).alias("_off"))
+                            F.coalesce(F.sum("_part").over(off_w), F.lit(0)).alias("_off"), *extra)
     joined = local.join(offsets, ["_pid", *group_cols], "inner")
     return (joined.withColumn(out_col, F.col("_local") + F.col("_off"))
             .drop("_v", "_pid", "_local", "_off"))
 
 
 def position_in_group(df: DataFrame, group_cols, order, out_col: str,
-                      partitions: int | None = None) -> DataFrame:
-    """0-based position of each row in its group under ``order``."""
-    return exclusive_running_sum(df, group_cols, order, None, out_col, partitions)
+                      partitions: int | None = None, size_col: str | None = None) -> DataFrame:
+    """0-based position of each row in its group under ``order``; ``size_col`` adds the group size."""
+    return exclusive_running_sum(df, group_cols, order, None, out_col, partitions, size_col)
 
 
 def top_per_group(df: DataFrame, group_cols, order, n: int, out_col: str = "position") -> DataFrame:

@@ -51,14 +51,12 @@ def profile_click_ranks(impressions: DataFrame, scores: DataFrame, weights: Data
     scored = (base.join(clicked_profiles, "profile", "left_semi")
               .join(per_id, "cid", "inner")
               .filter(F.col("score").isNotNull()))
-    sizes = scored.groupBy("profile").agg(F.count(F.lit(1)).cast("int").alias("size"))
     ranked = position_in_group(scored, ["profile"],
                                [F.desc("score"), F.asc("weight"), F.asc("ad"), F.asc("cid")],
-                               "rank")
+                               "rank", size_col="size")
     return (ranked.filter(F.col("weight") > 0)
-            .join(sizes, "profile", "inner")
             .select("cid", "profile", "score", "weight",
-                    F.col("rank").cast("int").alias("rank"), "size"))
+                    F.col("rank").cast("int").alias("rank"), F.col("size").cast("int").alias("size")))
 
 
 def rank_histogram(ranks: DataFrame, buckets: int = BUCKETS) -> DataFrame:

@@ -20,12 +20,13 @@ def test_positions_cover_each_group_in_order(spark):
     df = spark.createDataFrame(rows, "grp string, word string, v int")
     # Input from an aggregation, whose row order differs between runs.
     counted = df.groupBy("grp", "word").agg(F.sum("v").alias("v"))
-    got = position_in_group(counted, ["grp"], [F.asc("word")], "pos", partitions=7).collect()
+    got = position_in_group(counted, ["grp"], [F.asc("word")], "pos", partitions=7, size_col="n").collect()
     want = defaultdict(set)
     for g, w, _ in rows:
         want[g].add(w)
     expect = {(g, w): i for g, ws in want.items() for i, w in enumerate(sorted(ws))}
     assert {(r.grp, r.word): r.pos for r in got} == expect
+    assert {(r.grp, r.n) for r in got} == {(g, len(ws)) for g, ws in want.items()}
 
 
 def test_running_sum_of_values(spark):
