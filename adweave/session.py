@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,32 +36,28 @@ def build_session(master: str | None = None, app_name: str = "adweave",
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the checkpoint folder of the session, setting one only when unset.
 
-    On a cluster the folder named by ``spark.checkpoint.dir`` lies on shared
-    storage; a local temporary folder is used only when nothing is configured,
-    as in a local test session.
+    The folder is the one named by ``spark.checkpoint.dir``, else one under the
+    session's warehouse, which every executor sees as well.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on storage every executor sees")
-        configured = tempfile.mkdtemp(prefix="adweave-ckpt-")
-    sc.setCheckpointDir(configured)
+    sc.setCheckpointDir(_shared_folder(spark))
     return sc.getCheckpointDir()
 
 
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables a job writes when the caller names none.
 
-    It lies under the configured checkpoint folder, so it is on storage that
-    every executor sees.
+    It lies under the checkpoint folder, so it is on storage that every executor sees.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    base = configured or ensure_checkpoint_dir(spark)
-    return base.rstrip("/") + "/adweave-work"
+    return _shared_folder(spark) + "/adweave-work"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    return (named or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints").rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
