@@ -85,9 +85,11 @@ def leader_links(group: np.ndarray, rows: np.ndarray, reach: float, close: float
     """(leaders, followers, all leaders) as row numbers; ``group`` must be sorted.
 
     In every round the first row left of each group becomes a leader, is linked to the rows whose
-    estimated similarity is at least ``reach``, and takes those with at least ``close`` out.
+    estimated similarity is at least ``reach``, and takes those with at least ``close`` out.  Rows that
+    earlier links already connect get no further link, so a large group has few more links than rows.
     """
     rest, heads, tails, leaders = np.arange(len(group)), [], [], []
+    label = np.arange(len(group))
     while len(rest):
         begin = np.flatnonzero(np.diff(group[rest], prepend=-1))
         size = np.diff(np.append(begin, len(rest)))
@@ -96,7 +98,8 @@ def leader_links(group: np.ndarray, rows: np.ndarray, reach: float, close: float
         several = np.repeat(size > 1, size)
         rest, head = rest[several], head[several]
         same = (rows[rest] == rows[head]).mean(axis=1)
-        near = (same >= reach) & (rest != head)
+        near = (same >= reach) & (label[rest] != label[head])
+        label[rest[near]] = label[head[near]]
         heads.append(head[near])
         tails.append(rest[near])
         rest = rest[same < close]
