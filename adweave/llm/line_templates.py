@@ -1,16 +1,20 @@
 """Lines that recur across documents, found by a log-template tree and dropped.
 
 Each line walks down a tree of fixed depth: first its number of words, then its leading words.
-Words with a digit are variable fields from the start.  In a leaf, the line that occurs most is the
-template; a line that agrees with it in most of the other words belongs to it too, and the words
-that differ are variable fields.  A line stays in the first document that has its template and is
-dropped from all later ones.
+Digits are variable from the start.  In a leaf, the line that occurs most is the template.  The words
+after the leading ones are compared in four parts: a line that agrees with the template in three of them
+belongs to it too, and what differs is a variable field.  A line stays in the first document that has its
+template and is dropped from all later ones.
 
-Everything is built from DataFrame functions, so it runs inside the JVM.
+Everything is built from DataFrame functions, so it runs inside the JVM.  Lines are shuffled as hashes of
+their parts, never as text.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,34 +22,33 @@ from adweave.session import ensure_checkpoint_dir
 
 LEADING_WORDS = 3
 LEAST_WORDS = 4
-AGREEMENT = 0.75
+PARTS = [f"part{i}" for i in range(4)]
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Lines of at least LEAST_WORDS words: ``doc_id, place, shape`` (the line with its variable fields), ``leaf, own``."""
-    line = F.regexp_replace(F.trim("line"), r"[^ ]*[0-9][^ ]*", "<*>")
-    words = F.length("shape") - F.length(F.translate("shape", " ", "")) + 1
+    """Lines of at least LEAST_WORDS words: ``doc_id, place, leaf``, hashes of the whole line (``own``) and its PARTS.
+
+    Lines with fewer words than parts after the leading ones have null parts, which agree with nothing.
+    """
+    rest = F.size("words") - LEADING_WORDS
+    bound = [F.floor(rest * i / len(PARTS)).cast("int") for i in range(len(PARTS) + 1)]
+    part = lambda i: F.when(rest >= len(PARTS), F.xxhash64(F.slice("words", bound[i] + LEADING_WORDS + 1, bound[i + 1] - bound[i])))
+    line = F.split(F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " ")
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .select("doc_id", "place", line.alias("shape")).withColumn("words", words).filter(F.col("words") >= LEAST_WORDS)
-            .select("doc_id", "place", "shape",
-                    F.xxhash64("words", F.substring_index("shape", " ", LEADING_WORDS)).alias("leaf"), F.xxhash64("shape").alias("own")))
+            .select("doc_id", "place", line.alias("words")).filter(F.size("words") >= LEAST_WORDS)
+            .select("doc_id", "place", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+                    F.xxhash64("words").alias("own"), *(part(i).alias(name) for i, name in enumerate(PARTS))))
 
 
-def recurring_lines(documents: DataFrame) -> DataFrame:
+def recurring_lines(lines: DataFrame) -> DataFrame:
     """``own, first``: lines whose template occurs in more than one document, and the first such document."""
-    ensure_checkpoint_dir(documents.sparkSession)
-    shapes = (_lines(documents).groupBy("leaf", "own")
-              .agg(F.first("shape").alias("shape"), F.count("*").alias("lines"), F.min("doc_id").alias("first"),
-                   F.max("doc_id").alias("last")).checkpoint())
-    most = (shapes.groupBy("leaf").agg(F.max(F.struct("lines", "own")).alias("top"), F.count("*").alias("shapes"))
-            .filter("shapes > 1").select("leaf", F.col("top.own").alias("own")))
-    template = shapes.join(most, ["leaf", "own"]).select("leaf", F.col("own").alias("template"), F.split("shape", " ").alias("model"))
-    words = F.split("shape", " ")
-    rest = lambda array: F.slice(array, LEADING_WORDS + 1, F.size(array))
-    same = F.size(F.filter(F.zip_with(rest(words), rest(F.col("model")), lambda a, b: a == b), lambda x: x))
-    belongs = same >= AGREEMENT * (F.size(words) - LEADING_WORDS)
+    shapes = (lines.groupBy("leaf", "own", *PARTS)
+              .agg(F.count("*").alias("lines"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
+    template = (shapes.groupBy("leaf").agg(F.max(F.struct("lines", "own", *PARTS)).alias("top"), F.count("*").alias("shapes"))
+                .filter("shapes > 1").select("leaf", "top"))
+    agree = reduce(add, (F.coalesce((F.col(p) == F.col(f"top.{p}")).cast("int"), F.lit(0)) for p in PARTS))
     placed = (shapes.join(template, "leaf", "left")
-              .select("own", "first", "last", F.when(belongs, F.col("template")).otherwise(F.col("own")).alias("template"))).checkpoint()
+              .select("own", "first", "last", F.when(agree >= len(PARTS) - 1, F.col("top.own")).otherwise(F.col("own")).alias("template")))
     spread = placed.groupBy("template").agg(F.min("first").alias("first"), F.max("last").alias("last")).filter("first < last")
     return placed.select("own", "template").join(spread.select("template", "first"), "template").select("own", "first")
 
@@ -56,7 +59,9 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     Adds ``dropped_lines`` (long).  Lines of fewer than four words and blank lines always stay, as do repeated
     lines within one document.  A null or empty text stays as it is.
     """
-    again = (_lines(documents).select("doc_id", "place", "own").join(recurring_lines(documents), "own")
+    ensure_checkpoint_dir(documents.sparkSession)
+    lines = _lines(documents).checkpoint()
+    again = (lines.select("doc_id", "place", "own").join(recurring_lines(lines), "own")
              .filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("place").alias("_dropped")))
     joined = documents.join(again, "doc_id", "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
