@@ -29,7 +29,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from four fifths of the labelled ones."""
     documents = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").filter(~held_out(5, 0))
-    machine = fit_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    machine = fit_toxicity(documents, labels)
     return (toxicity_scores(documents, machine)
             .select("doc_id", held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
 

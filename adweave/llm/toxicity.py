@@ -91,18 +91,19 @@ def _improved(machine: TermMachine, texts: list[np.ndarray], labels: np.ndarray,
     return TermMachine(float(bias), table, machine.used)
 
 
-def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, bits: int = BITS, factors: int = FACTORS,
+def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, bits: int = BITS, factors: int = FACTORS,
                  rounds: int = ROUNDS) -> TermMachine:
-    """Fit the machine on ``text`` and ``toxic`` (0 or 1) of ``labelled`` (with a ``doc_id``).
+    """Fit the machine on the ``text`` of ``documents`` and the ``toxic`` label (0 or 1) of ``labels``, by ``doc_id``.
 
-    At most ``sample_rows`` rows are used, chosen by a hash of the id; this bounds the cost of the fit
-    at any corpus size.  Rows with a null label or text are left out.  Without any row left, every text
-    gets a score near 0.
+    At most ``sample_rows`` labels are used, chosen by a hash of the id; this bounds the cost of the fit at
+    any corpus size, and the sample is small enough to be broadcast.  Null labels and texts are left out.
+    Without any row left, every text gets the score 0.5.
     """
-    spark = labelled.sparkSession
+    spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
-    known = labelled.filter("toxic is not null and text is not null")
-    ids = known.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+    chosen_labels = (labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+                     .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    known = documents.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen_labels), "doc_id")
     every = np.ones(1 << bits, bool)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,7 +114,7 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS, bits: int
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(texts)), pa.array(rows, pa.list_(pa.int32()))], ["toxic", "terms"])
 
-    sample = (known.join(ids, "doc_id", "left_semi").select(F.col("toxic").cast("int").alias("toxic"), "text")
+    sample = (known.select("toxic", "text")
               .mapInArrow(features, "toxic int, terms array<int>").checkpoint())
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     share = (toxic + 0.5) / (rows + 1)

@@ -22,7 +22,7 @@ from adweave.sources.tables import read_table
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, learned from the labelled documents, doesn't reject."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic").filter(~held_out(5, 0))
-    machine = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    machine = fit_toxicity(docs, labels)
     rejected = toxicity_scores(docs, machine).filter("score >= 0.5").select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 

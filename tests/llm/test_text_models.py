@@ -34,7 +34,8 @@ def test_toxicity_of_held_out_texts(spark):
         insult = random.Random(i).choice(["zgrompf", "zgromping", "vlaxxor"]) if i % 4 == 0 else ""
         return made_up("aa", i, 30) + f" {insult} " + made_up("aa", -i, 20)
     rows = [(i, text(i), int(i % 4 == 0)) for i in range(1, 600)] + [(1000, None, 1), (1001, "x", None), (1002, "", 0)]
-    machine = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     held = [(i, text(i)) for i in range(2000, 2100)] + [(3000, None), (3001, ""), (3002, made_up("aa", 1) * 2000 + " zgromping")]
     found = {r["doc_id"]: r["score"] for r in toxicity_scores(spark.createDataFrame(held, "doc_id long, text string"), machine).collect()}
     right = sum((found[i] >= 0.5) == (i % 4 == 0) for i in range(2000, 2100))
@@ -44,4 +45,4 @@ def test_toxicity_of_held_out_texts(spark):
 def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
-    assert all(r["score"] <= 0.5 for r in toxicity_scores(docs, fit_toxicity(empty)).collect())
+    assert all(r["score"] <= 0.5 for r in toxicity_scores(docs, fit_toxicity(empty.drop("toxic"), empty.drop("text"))).collect())
