@@ -109,7 +109,7 @@ def attribution_window_sweep(impressions: DataFrame, conversions: DataFrame,
     stack = ", ".join(f"{n}, coalesce(l{n}, 0L)" for n in range(max_window + 1))
     return (totals.selectExpr("impressions", f"stack({max_window + 1}, {stack}) as (window_days, labelled)")
             .select(F.col("window_days").cast("int"), "impressions", "labelled",
-                    (F.col("labelled") / F.col("impressions")).alias("share")))
+                    F.try_divide("labelled", "impressions").alias("share")))
 
 
 def daily_conversion_share(impressions: DataFrame, conversions: DataFrame,

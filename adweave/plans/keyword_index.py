@@ -77,18 +77,18 @@ def build_index(spark: SparkSession, searches: DataFrame, keywords: DataFrame,
     """Write the six tables as a new version and commit it once all are written.
 
     ``kw_app`` is written first and the tables derived from it read it back,
-    so the crawls are parsed once.  Tables are sorted by key inside their
-    files, which keeps point lookups cheap for readers.
+    so the crawls are parsed once.  Tables are ranged by key and sorted
+    inside their files, so a point lookup opens one file.
     """
     store = TableSet(spark, index_root)
     version = new_version()
     frames = index_frames(searches, keywords, heat_hints)
-    store.write(version, "kw_app", frames["kw_app"].sortWithinPartitions("kwid", "app"))
+    store.write(version, "kw_app", frames["kw_app"].repartitionByRange("kwid", "app").sortWithinPartitions("kwid", "app"))
     kw_app = store.read("kw_app", version)
     frames["kw_norm"] = kw.keyword_norms(kw_app).select("kwid", "apps", "norm")
     frames["app_kw"] = kw.app_keyword_sets(kw_app)
     for name in INDEX_TABLES[1:]:
-        store.write(version, name, frames[name].sortWithinPartitions(*INDEX_KEYS[name]))
+        store.write(version, name, frames[name].repartitionByRange(*INDEX_KEYS[name]).sortWithinPartitions(*INDEX_KEYS[name]))
     store.commit(version, INDEX_TABLES)
     return version
 

@@ -23,16 +23,3 @@ AD_COLUMNS = ["ad_cat1", "ad_cat2", "ad_bundle", "marketing_sdk"]
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
-class Tables:
-    """Lazy access to the tables of one data folder."""
-
-    def __init__(self, spark: SparkSession, data_dir: str):
-        self.spark = spark
-        self.data_dir = data_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
-            raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
