@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,9 +75,9 @@ def daily_cross_count_rollup(spark: SparkSession, data_dir: str, state_root: str
 
     The saved state is a table of per-day cross counts partitioned by day plus
     a commit log with one row per finished day; the state after day d is the
-    sum of the partitions up to d.  A run counts, writes and commits one day
-    after the other, so a restart resumes after the last committed day.  A
-    commit also names the newest arrival that was counted: a day that got
+    sum of the partitions up to d.  A run counts the days not yet
+    committed in one distributed job, replaces just their partitions and then
+    commits them.  A commit also names the newest arrival that was counted: a day that got
     late impressions since is counted anew, which replaces its partition.  The report (crosses, clicks and shows of
     the state after each day) is computed from the saved partitions in one
     pass: a cross enters the state on the first day it occurs.
@@ -93,16 +92,31 @@ def daily_cross_count_rollup(spark: SparkSession, data_dir: str, state_root: str
     arrived = imp.groupBy("day").agg(F.count("*").alias("n"), F.max("received_at").cast("string").alias("newest"))
     tags = {r["day"]: f"{r['day']} {r['n']} {r['newest']}" for r in arrived.orderBy("day").collect()}
     days = list(tags)
-    w = w.persist(StorageLevel.MEMORY_AND_DISK)
-    for day in (d for d in days if tags[d] not in finished):
-        write_parquet(crosses.cross_counts(imp.filter(F.col("day") == day), w), f"{daily_path}/day={day}")
-        store.commit(new_version(), ["daily"], tags[day])
-    w.unpersist()
+    pending = [d for d in days if tags[d] not in finished]
+    if pending:
+        rows = imp.filter(F.col("day").isin(pending))
+        counted = crosses.explode_crosses(_weighted_with_day(rows, w), ["day", "_clicks", "_shows"])
+        daily = (counted.groupBy("day", *crosses.CROSS_KEY)
+                 .agg(F.sum("_clicks").alias("clicks"), F.sum("_shows").alias("shows")))
+        (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("day").parquet(daily_path))
+        store.commit_tags(new_version(), ["daily"], [tags[d] for d in pending])
     schema = crosses.cross_counts(imp, w).schema.add("day", "date")
     daily = spark.read.schema(schema).parquet(daily_path) if days else spark.createDataFrame([], schema)
     return rollup_report(daily, days)
 
 
+_FEATURES = crosses.USER_COLUMNS + crosses.AD_COLUMNS
+
+
+def _weighted_with_day(rows: DataFrame, w: DataFrame) -> DataFrame:
+    ww = w.select("cid", F.col("weight").alias("_w"))
+    return (rows.select("cid", "day", *_FEATURES).join(ww, "cid", "left")
+            .select("day", *_FEATURES,
+                    F.coalesce("_w", F.lit(0)).cast("long").alias("_clicks"),
+                    F.coalesce("_w", F.lit(1)).cast("long").alias("_shows")))
+
+
 def rollup_report(daily: DataFrame, days) -> DataFrame:
     """Per day: number of crosses, clicks and shows of the cumulative state after it."""
     from pyspark.sql import Window
