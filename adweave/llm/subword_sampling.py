@@ -13,9 +13,11 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, repeat
 from math import exp, expm1, inf, log, log1p
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,7 +47,7 @@ class Lattices:
         order = sorted(pieces, key=lambda x: -self.processor.get_score(x[1]))
         self.weights = {piece: (-sharpness * log(rank + 2), i) for rank, (piece, i) in enumerate(order)}
         self.bytes = {int(self.processor.id_to_piece(i)[1:-1], 16): i for i in range(size) if self.processor.is_byte(i)}
-        self.longest = max(map(len, self.weights))
+        self.starts = {piece[:n] for piece in self.weights for n in range(1, len(piece) + 1)}
         self.known: dict[str, list[list[Edge]]] = {}
 
     def word(self, word: str) -> list[list[Edge]]:
@@ -55,8 +57,10 @@ class Lattices:
             total, found = [0.0] * (len(word) + 1), [[] for _ in word]
             for at in range(len(word) - 1, -1, -1):
                 edges = []
-                for end in range(at + 1, min(len(word), at + self.longest) + 1):
-                    if piece := self.weights.get(word[at:end]):
+                for end in range(at + 1, len(word) + 1):
+                    if (part := word[at:end]) not in self.starts:
+                        break
+                    if piece := self.weights.get(part):
                         edges.append((end, piece[0] + total[end], (piece[1],)))
                 if not edges:  # a character without a piece is written as its bytes
                     codes = word[at].encode("utf-8", "replace")
@@ -74,28 +78,42 @@ class Lattices:
         return re.findall(" +[^ ]*", " " + text) if text else []
 
 
+def _room(nodes: list, samples: int, value: float) -> float:
+    """``log(exp(-t) - exp(-value))`` for the lowest score t among the nodes held; infinite while there is room for more."""
+    if len(nodes) <= samples:
+        return inf
+    lowest = nodes[-1][0]
+    return -lowest + log1p(-exp(min(lowest - value, -1e-12)))
+
+
 def sample(lattices: Lattices, text: str, samples: int, random: Random) -> list[tuple[list[int], float, float]]:
     """Up to ``samples`` distinct segmentations: (ids, log-probability, inclusion probability), best perturbed score first.
 
     Only the ``samples + 1`` best open nodes can lead to a result, so no more are held.
     """
     words = lattices.words(text)
-    gumbel = lambda: -log(-log(random.random() or 0.5))
+    draws = np.random.default_rng(random.getrandbits(64))
+    gumbel = chain.from_iterable(draws.gumbel(size=n).tolist() for n in repeat(max(16, len(text)))).__next__
     # (perturbed score, log-probability, word, position, path as linked pairs)
     nodes: list[tuple[float, float, int, int, tuple | None]] = [(gumbel(), 0.0, 0, 0, None)]
     done = []
     while nodes and len(done) < samples:
         value, chance, word, at, path = nodes.pop(max(range(len(nodes)), key=lambda i: nodes[i][0]))
+        room = _room(nodes, samples, value)
+        lattice = lattices.word(words[word]) if at else []
         while word < len(words):
-            lattice = lattices.word(words[word])
+            if not at:
+                lattice = lattices.word(words[word])
             edges = lattice[at]
             follow = edges[0]
             if len(edges) > 1:
                 raw = [chance + edge[1] + gumbel() for edge in edges]
                 top = max(raw)
+                follow = edges[raw.index(top)]
+                # most children lose to the nodes held already; this is the perturbed score they would need
+                least = top - log1p(exp(min(top + room, 700.0)))
                 for edge, own in zip(edges, raw, strict=True):
-                    if own == top:
-                        follow = edge
+                    if edge is follow or own < least - 1e-9:
                         continue
                     # shifted so that the largest of the children equals the node's own value
                     gap = value - own + log1p(-exp(min(own - top, -1e-12)))
@@ -105,6 +123,7 @@ def sample(lattices: Lattices, text: str, samples: int, random: Random) -> list[
                         nodes.append((own, chance + edge[1], *place, (path, edge[2])))
                         nodes.sort(key=lambda n: -n[0])
                         del nodes[samples + 1:]
+                        room = _room(nodes, samples, value)
             chance += follow[1]
             path = (path, follow[2])
             word, at = (word + 1, 0) if follow[0] == len(lattice) else (word, follow[0])
