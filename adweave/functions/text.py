@@ -60,12 +60,12 @@ def has_prefix(c, prefix: str) -> Column:
 
 def is_signed_integer(c) -> Column:
     """Decimal integer text with an optional sign."""
-    return col_of(c).rlike(r"^[+-]?[0-9]+$")
+    return col_of(c).rlike(r"^[+-]?[0-9]+\z")
 
 
 def is_decimal_number(c) -> Column:
     """Decimal number text such as ``0.5``, ``1``, ``.25`` or ``-2e-1``."""
-    return col_of(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    return col_of(c).rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z")
 
 
 def day_from_file_name(c) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adweave.operators import crosses
 from adweave.operators.clicks import click_weights as weights_of
-from adweave.plans.common import impressions, out_dir, table, weights
+from adweave.plans.common import TRAIN_BEFORE, before, from_day, impressions, out_dir, table, weights
 from adweave.sinks.tables import TableSet, new_version, write_parquet
 from adweave.sources.logs import parse_impression_lines
 
@@ -143,3 +143,15 @@ def cross_rate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def cross_count_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = impressions(spark, data_dir)
     return crosses.score_rows(imp, crosses.count_rate_lookup(cross_feature_counts(spark, data_dir)))
+
+
+def cross_rate_scoring_by_day(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE,
+                              output: str | None = None) -> DataFrame:
+    """Score the days from ``train_before`` on with the rates of the days before; one score table per day."""
+    root = out_dir(spark, "cross_rate_scoring_by_day", output)
+    imp = impressions(spark, data_dir)
+    write_parquet(crosses.cross_rates(crosses.cross_counts(before(imp, train_before), weights(spark, data_dir))), f"{root}/rates")
+    scores = crosses.score_rows(from_day(imp, train_before), spark.read.parquet(f"{root}/rates"))
+    write_parquet(scores.repartition("day", F.pmod(F.xxhash64("cid"), F.lit(16))), f"{root}/scores", ["day"])
+    schema = "cid string, matched int, score double, day date"
+    return spark.read.schema(schema).parquet(f"{root}/scores").select("cid", "day", "matched", "score")

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adweave.operators import clicks, features
-from adweave.plans.common import impressions, table, weights
+from adweave.plans.common import impressions, out_dir, table, weights
+from adweave.sinks.tables import write_parquet
+from adweave.sources.logs import parse_impression_csv
+from adweave.sources.tables import IMPRESSION_HEADER
 
 
 def impression_click_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,3 +39,13 @@ def conversion_labels_per_id(spark: SparkSession, data_dir: str, window_days: in
 
 def positive_oversampling(spark: SparkSession, data_dir: str, bias: int = 99) -> DataFrame:
     return features.oversample_positives(conversion_labels_per_id(spark, data_dir), bias)
+
+
+def csv_training_set(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Impression logs read as real CSV and labelled by the click list, written as a training table."""
+    root = out_dir(spark, "csv_training_set", output)
+    clicked = clicks.click_ids(table(spark, data_dir, "conversions")).select("cid", F.lit(1).alias("_clicked"))
+    rows = parse_impression_csv(table(spark, data_dir, "impression_lines")).join(clicked, "cid", "left")
+    columns = ["file_name", "line_no", *IMPRESSION_HEADER, F.coalesce("_clicked", F.lit(0)).alias("label")]
+    write_parquet(rows.select(*columns), f"{root}/training_set")
+    return spark.read.parquet(f"{root}/training_set")

@@ -61,13 +61,13 @@ def parse_impression_lines(lines: DataFrame, prefix: str = IMPRESSION_PREFIX,
     """Valid impression lines of the selected files as the declared text columns.
 
     A line is kept when it has exactly ``len(header)`` comma parts and its first
-    part is neither empty nor the header name.  Output: file_name, line_no,
-    day (from the file name), then the header columns.
+    part is neither empty nor the header name.  Output: file_name, line_no (if the
+    lines have one), day (from the file name), then the header columns.
     """
     parts = impression_parts(select_impression_files(lines, prefix))
     keep = parts.filter(_impression_valid(len(header)))
     cols = [F.col("parts")[i].alias(name) for i, name in enumerate(header)]
-    return keep.select("file_name", "line_no",
+    return keep.select("file_name", *(c for c in lines.columns if c == "line_no"),
                        day_from_file_name("file_name").alias("day"), *cols)
 
 
@@ -110,6 +110,21 @@ def click_lines(conversions: DataFrame, prefix: str = CONVERSION_PREFIX) -> Data
             .drop("_parts", "_n"))
 
 
+def raw_click_weights(lines: DataFrame) -> DataFrame:
+    """``cid, weight, lines`` from a comma-separated click log (``src_file, line``) that gives the weights itself.
+
+    A line is an id, or an id and a 64-bit integer that is its weight as it stands; other lines are ignored,
+    and so are files whose name starts with a dot.  An id gets its largest given weight, or 1 without any.
+    """
+    parts = F.split(F.col("line"), ",", -1)
+    weight = F.when(is_signed_integer(parts[1]), parts[1].try_cast("long"))
+    return (lines.filter(~has_prefix("src_file", "."))
+            .filter((F.size(parts) <= 2) & (parts[0] != ""))
+            .select(parts[0].alias("cid"), F.size(parts).alias("n"), F.when(F.size(parts) == 2, weight).alias("weight"))
+            .filter("n = 1 or weight is not null")
+            .groupBy("cid").agg(F.coalesce(F.max("weight"), F.lit(1)).cast("long").alias("weight"), F.count("*").alias("lines")))
+
+
 def conversion_ids(conversions: DataFrame, prefix: str = CONVERSION_PREFIX) -> DataFrame:
     """Nonblank lines of the selected files as ``cid, conv_day`` (id before the first blank)."""
     stripped = strip_line("line")
@@ -124,6 +139,20 @@ def impression_text_schema(header=IMPRESSION_HEADER) -> T.StructType:
     return T.StructType([T.StructField(c, T.StringType()) for c in header])
 
 
+def parse_impression_csv(lines: DataFrame, prefix: str = IMPRESSION_PREFIX) -> DataFrame:
+    """Impression lines read as real CSV records: ``file_name, line_no`` and the 22 declared text columns.
+
+    Quotes are honoured, a doubled quote inside them stands for one, and empty fields are null.  Headers,
+    records without an id and records of another width are left out.
+    """
+    schema = ", ".join(f"{c} string" for c in [*IMPRESSION_HEADER, "_bad"])
+    options = {"columnNameOfCorruptRecord": "_bad", "escape": '"', "mode": "PERMISSIVE"}
+    record = F.from_csv(strip_line("line"), schema, options)
+    fields = [F.nullif(F.col("_r")[c], F.lit("")).alias(c) for c in IMPRESSION_HEADER]
+    return (select_impression_files(lines, prefix).select("file_name", "line_no", record.alias("_r"))
+            .filter("_r._bad is null").select("file_name", "line_no", *fields).filter("cid <> 'cid'"))
+
+
 def read_impression_csv(spark: SparkSession, paths, header_present: bool = True) -> DataFrame:
     """Impression log files read with Spark's CSV reader and the declared schema.
 
