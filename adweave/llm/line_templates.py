@@ -1,54 +1,72 @@
 """Lines that recur across documents, found by a log-template tree and dropped.
 
 Each line walks down a tree of fixed depth: first its number of words, then its leading words.
-Digits are variable from the start.  In a leaf, the line that occurs most is the template.  The words
-after the leading ones are compared in four parts: a line that agrees with the template in three of them
-belongs to it too, and what differs is a variable field.  A line stays in the first document that has its
-template and is dropped from all later ones.
+Digits are variable from the start.  In a leaf, the lines are taken by how often they occur, most first.
+A line that agrees with a template in most of the words after the leading ones belongs to it, and the words
+that differ are variable fields; any other line becomes a further template of the leaf.  A line stays in the
+first document that has its template and is dropped from all later ones.
 
-Everything is built from DataFrame functions, so it runs inside the JVM.  Lines are shuffled as hashes of
-their parts, never as text.
+Everything is built from DataFrame functions, so it runs inside the JVM.  Lines are shuffled as hashes,
+never as text, and word by word only to compare the lines of leaves that have several.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.session import ensure_checkpoint_dir
 
 LEADING_WORDS = 3
 LEAST_WORDS = 4
-PARTS = [f"part{i}" for i in range(4)]
+AGREEMENT = 0.75
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Lines of at least LEAST_WORDS words: ``doc_id, place, leaf``, hashes of the whole line (``own``) and its PARTS.
-
-    Lines with fewer words than parts after the leading ones have null parts, which agree with nothing.
-    """
-    rest = F.size("words") - LEADING_WORDS
-    bound = [F.floor(rest * i / len(PARTS)).cast("int") for i in range(len(PARTS) + 1)]
-    part = lambda i: F.when(rest >= len(PARTS), F.xxhash64(F.slice("words", bound[i] + LEADING_WORDS + 1, bound[i + 1] - bound[i])))
+    """Lines of at least LEAST_WORDS words: ``doc_id, place, words``, and hashes of the line's ``leaf`` and of all its words (``own``)."""
     line = F.split(F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " ")
-    return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
+    return (documents.filter("doc_id is not null")
+            .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
             .select("doc_id", "place", line.alias("words")).filter(F.size("words") >= LEAST_WORDS)
-            .select("doc_id", "place", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
-                    F.xxhash64("words").alias("own"), *(part(i).alias(name) for i, name in enumerate(PARTS))))
+            .select("doc_id", "place", "words", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+                    F.xxhash64("words").alias("own")))
+
+
+def _agree(line: Column, template: Column) -> Column:
+    same = F.filter(F.zip_with(line["words"], template["words"], lambda a, b: a == b), lambda equal: equal)
+    return F.size(same) >= AGREEMENT * F.size(line["words"])
+
+
+def _templates(documents: DataFrame, shapes: DataFrame) -> DataFrame:
+    """``own, template`` for the distinct lines of all leaves that have several."""
+    several = shapes.groupBy("leaf").agg(F.count("*").alias("shapes")).filter("shapes > 1").select("leaf")
+    compared = shapes.join(several, "leaf").select("leaf", "own", "lines", F.col("first").alias("doc_id"))
+    rest = F.slice("words", LEADING_WORDS + 1, F.size("words"))
+    # with fewer words after the leading ones, a single change is already too much
+    words = (_lines(documents).filter((F.size("words") - LEADING_WORDS) * (1 - AGREEMENT) >= 1)
+             .select("doc_id", "own", F.transform(rest, lambda word: (F.xxhash64(word) % 32768).cast("short")).alias("words")))
+    leaves = (compared.join(words, ["doc_id", "own"]).groupBy("leaf")
+              .agg(F.sort_array(F.collect_set(F.struct("lines", "own", "words")), asc=False).alias("shapes")))
+
+    def grown(templates: Column, line: Column) -> Column:
+        return F.when(F.exists(templates, lambda t: _agree(line, t)), templates).otherwise(
+            F.concat(templates, F.array(F.struct(line["own"].alias("own"), line["words"].alias("words")))))
+
+    def placed(templates: Column) -> Column:
+        return F.transform("shapes", lambda line: F.struct(
+            line["own"].alias("own"), F.filter(templates, lambda t: _agree(line, t))[0]["own"].alias("template")))
+
+    none = F.array().cast("array<struct<own:bigint,words:array<smallint>>>")
+    return leaves.select(F.explode(F.aggregate("shapes", none, grown, placed)).alias("line")).select("line.own", "line.template")
 
 
-def recurring_lines(lines: DataFrame) -> DataFrame:
+def recurring_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
     """``own, first``: lines whose template occurs in more than one document, and the first such document."""
-    shapes = (lines.groupBy("leaf", "own", *PARTS)
-              .agg(F.count("*").alias("lines"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last")))
-    template = (shapes.groupBy("leaf").agg(F.max(F.struct("lines", "own", *PARTS)).alias("top"), F.count("*").alias("shapes"))
-                .filter("shapes > 1").select("leaf", "top"))
-    agree = reduce(add, (F.coalesce((F.col(p) == F.col(f"top.{p}")).cast("int"), F.lit(0)) for p in PARTS))
-    placed = (shapes.join(template, "leaf", "left")
-              .select("own", "first", "last", F.when(agree >= len(PARTS) - 1, F.col("top.own")).otherwise(F.col("own")).alias("template")))
+    shapes = (lines.groupBy("leaf", "own")
+              .agg(F.count("*").alias("lines"), F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))).checkpoint()
+    changed = _templates(documents, shapes).filter("own <> template")
+    placed = (shapes.join(changed, "own", "left")
+              .select("own", "first", "last", F.coalesce("template", "own").alias("template"))).checkpoint()
     spread = placed.groupBy("template").agg(F.min("first").alias("first"), F.max("last").alias("last")).filter("first < last")
     return placed.select("own", "template").join(spread.select("template", "first"), "template").select("own", "first")
 
@@ -60,10 +78,10 @@ def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     lines within one document.  A null or empty text stays as it is.
     """
     ensure_checkpoint_dir(documents.sparkSession)
-    lines = _lines(documents).checkpoint()
-    again = (lines.select("doc_id", "place", "own").join(recurring_lines(lines), "own")
+    lines = _lines(documents).select("doc_id", "place", "leaf", "own").checkpoint()
+    again = (lines.select("doc_id", "place", "own").join(recurring_lines(documents, lines), "own")
              .filter("doc_id > first").groupBy("doc_id").agg(F.collect_set("place").alias("_dropped")))
-    joined = documents.join(again, "doc_id", "left")
+    joined = documents.join(again.hint("shuffle_hash"), "doc_id", "left")  # without a sort of the texts
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
     return (joined.withColumn("text", F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(kept))
             .withColumn("dropped_lines", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))

@@ -98,3 +98,12 @@ def test_recurring_lines_stay_in_the_first_document(documents):
                      3: (rows[2][1], 0, "kept"), 4: ("", 1, "kept"), 5: (rows[4][1], 0, "kept"), 6: (None, 0, "kept"),
                      7: ("", 0, "kept")}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_with_several_changed_words_and_templates(documents):
+    """The leaf has two templates; words change in different places of the line."""
+    lines = ["please note that our office in berlin opens at nine every morning", "please note that our office in vienna opens at nine every evening",
+             "please note that no refund can be given for tickets bought online", "please note that no refund will be given for tickets bought abroad",
+             "please note that our office in vienna closes at noon every evening"]
+    found = {r["doc_id"]: r["dropped_lines"] for r in drop_recurring_lines(documents([*enumerate([*lines, lines[0]])])).collect()}
+    assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
