@@ -3,8 +3,9 @@
 Each line walks down a tree of fixed depth: first its number of words, then its leading words.
 Digits are variable from the start.  In a leaf, the lines are taken by how often they occur, most first.
 A line that agrees with a template in most of the words after the leading ones belongs to it, and the words
-that differ are variable fields; any other line becomes a further template of the leaf.  A line stays in the
-first document that has its template and is dropped from all later ones.
+that differ are variable fields; any other line becomes a further template of the leaf.  Lines of a few words
+have no variable fields, not even digits: "Chapter 3" isn't "Chapter 4".  A line stays in the first document
+that has its template and is dropped from all later ones.
 
 Everything is built from DataFrame functions, so it runs inside the JVM.  Lines are shuffled as hashes,
 never as text, and word by word only to compare the lines of leaves that have several.
@@ -18,18 +19,23 @@ from pyspark.sql import functions as F
 from adweave.session import ensure_checkpoint_dir
 
 LEADING_WORDS = 3
+#: Lines of fewer words only match exactly.
 LEAST_WORDS = 4
 AGREEMENT = 0.75
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Lines of at least LEAST_WORDS words: ``doc_id, place, words``, and hashes of the line's ``leaf`` and of all its words (``own``)."""
-    line = F.split(F.regexp_replace(F.trim("line"), "[0-9]+", "0"), " ")
+    """Lines that aren't blank: ``doc_id, place, words``, and hashes of the line's ``leaf`` and of all its words (``own``)."""
+    words = F.split(F.regexp_replace("line", "[0-9]+", "0"), " ")
+    short = F.size("words") < LEAST_WORDS
+    exact = F.xxhash64("line")
     return (documents.filter("doc_id is not null")
             .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("place", "line"))
-            .select("doc_id", "place", line.alias("words")).filter(F.size("words") >= LEAST_WORDS)
-            .select("doc_id", "place", "words", F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
-                    F.xxhash64("words").alias("own")))
+            .filter(F.col("line").rlike(r"[^\s\p{Z}]")).withColumn("line", F.trim("line"))
+            .select("doc_id", "place", "line", words.alias("words"))
+            .select("doc_id", "place", "words",
+                    F.when(short, exact).otherwise(F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS))).alias("leaf"),
+                    F.when(short, exact).otherwise(F.xxhash64("words")).alias("own")))
 
 
 def _agree(line: Column, template: Column) -> Column:
@@ -74,8 +80,7 @@ def recurring_lines(documents: DataFrame, lines: DataFrame) -> DataFrame:
 def drop_recurring_lines(documents: DataFrame) -> DataFrame:
     """The documents with every recurring line kept only in the first document that has its template.
 
-    Adds ``dropped_lines`` (long).  Lines of fewer than four words and blank lines always stay, as do repeated
-    lines within one document.  A null or empty text stays as it is.
+    Adds ``dropped_lines`` (long).  Blank lines always stay, as do repeated lines within one document.  A null or empty text stays as it is.
     """
     ensure_checkpoint_dir(documents.sparkSession)
     lines = _lines(documents).select("doc_id", "place", "leaf", "own").checkpoint()

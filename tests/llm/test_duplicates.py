@@ -94,7 +94,7 @@ def test_recurring_lines_stay_in_the_first_document(documents):
             (5, "report was never read by anyone in that place"), (6, None), (7, "")]
     docs = documents(rows).withColumn("first", F.lit("kept")).withColumn("own", F.lit(1))
     found = {r["doc_id"]: (r["text"], r["dropped_lines"], r["first"]) for r in drop_recurring_lines(docs).collect()}
-    assert found == {1: (rows[0][1], 0, "kept"), 2: ("something else is written here now\nok", 1, "kept"),
+    assert found == {1: (rows[0][1], 0, "kept"), 2: ("something else is written here now", 2, "kept"),
                      3: (rows[2][1], 0, "kept"), 4: ("", 1, "kept"), 5: (rows[4][1], 0, "kept"), 6: (None, 0, "kept"),
                      7: ("", 0, "kept")}
     assert drop_recurring_lines(docs.limit(0)).count() == 0
@@ -107,3 +107,9 @@ def test_lines_with_several_changed_words_and_templates(documents):
              "please note that our office in vienna closes at noon every evening"]
     found = {r["doc_id"]: r["dropped_lines"] for r in drop_recurring_lines(documents([*enumerate([*lines, lines[0]])])).collect()}
     assert found == {0: 0, 1: 1, 2: 0, 3: 1, 4: 0, 5: 1}
+
+
+def test_short_lines_recur_only_exactly(documents):
+    rows = [(1, "All rights reserved.\n\n \t\r\nChapter 3\n7"), (2, "x\n\n \t\r\n  All rights reserved. \nChapter 4\n8\nAll rights"), (3, "Chapter 3")]
+    found = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in drop_recurring_lines(documents(rows)).collect()}
+    assert found == {1: (rows[0][1], 0), 2: ("x\n\n \t\r\nChapter 4\n8\nAll rights", 1), 3: ("", 1)}
