@@ -11,7 +11,7 @@ from adweave.llm.line_templates import drop_recurring_lines
 from adweave.llm.near_duplicates import near_duplicate_classes
 from adweave.llm.packing import packed_documents
 from adweave.llm.secrets import find_secrets, span_list
-from adweave.llm.subword_sampling import sample_segmentations
+from adweave.llm.subword_sampling import decode_ids, sample_segmentations
 from adweave.llm.toxicity import fit_toxicity, held_out, toxicity_scores
 from adweave.llm.vector_search import scaled_vector, top_products
 from adweave.sources.tables import read_table
@@ -54,10 +54,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two sampled segmentations of every turn of the conversations, as varied input for fine-tuning."""
-    turns = read_table(spark, data_dir, "conversations")
-    key = F.concat_ws(":", "conv_id", F.coalesce("turn", F.lit(-1)))
-    return sample_segmentations(turns, key)
+    """Two sampled segmentations of every document's whole text, as varied input for training, and the text they decode to."""
+    return decode_ids(sample_segmentations(read_table(spark, data_dir, "documents"), F.col("doc_id")))
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

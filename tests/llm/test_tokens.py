@@ -11,6 +11,7 @@ from tokenizers import Tokenizer
 
 from adweave.llm.chat_format import format_conversations, masked_texts, read_turns
 from adweave.llm.packing import complete_bins, packed_documents
+from adweave.llm.queries import sampled_segmentations
 from adweave.llm.subword_sampling import Lattices, decode_ids, sample, sample_segmentations
 from pyspark.sql import functions as F
 
@@ -78,6 +79,14 @@ def test_segmentations_are_distinct_and_decode_exactly(spark, prose):
     assert sample_segmentations(rows.limit(0), F.col("n")).count() == 0
 
 
+def test_whole_documents_are_segmented_and_decoded(spark, documents, prose, scratch):
+    texts = ["a  b", None, "", prose(2, 4000)]
+    documents(enumerate(texts)).write.parquet(f"{scratch}/documents.parquet")
+    found = sampled_segmentations(spark, scratch).collect()
+    assert {(r["key"], r["decoded"]) for r in found} == {(str(i), text or "") for i, text in enumerate(texts)}
+    assert Counter(r["key"] for r in found) == {"0": 2, "1": 1, "2": 1, "3": 2}
+
+
 def test_first_samples_follow_the_segmentation_probabilities():
     with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
         lattices = Lattices(file.read())
