@@ -84,8 +84,7 @@ def find_secrets(documents: DataFrame) -> DataFrame:
         F.regexp_extract(s["found"], ASSIGNMENT, 2)) >= LEAST_ASSIGNED)
     base = F.array_sort(F.concat(_of_kind(assigned, "assign"), _of_kind(match_spans(text, ACCESS_KEY), "access"),
                                  _of_kind(match_spans(text, HEX_RUN), "hex")))
-    # words without a digit are left to the patterns: long compound words would only cost time here
-    strings = F.filter(match_spans(text, CANDIDATE), lambda s: s["found"].rlike("[0-9]") & s["found"].rlike("[A-Za-z]")
+    strings = F.filter(match_spans(text, CANDIDATE), lambda s: s["found"].rlike("[A-Za-z]")
                        & ~s["found"].rlike(ALLOWED) & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     is_hex = lambda s: s["found"].rlike("^([0-9a-f]+|[0-9A-F]+)$")
     hexes = F.filter(strings, lambda s: is_hex(s) & (highest_entropy(s["found"]) >= HEX_BITS))
