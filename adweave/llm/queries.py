@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adweave.llm.centroid_clusters import cluster_vectors
 from adweave.llm.exact_duplicates import exact_duplicates
 from adweave.llm.language_mixture import detect_languages, fit_letter_model
 from adweave.llm.line_templates import drop_recurring_lines
 from adweave.llm.near_duplicates import near_duplicate_classes
 from adweave.llm.packing import packed_documents
 from adweave.llm.secrets import find_secrets, span_list
+from adweave.llm.sketch_search import best_documents
+from adweave.llm.source_mixing import mix_sources
 from adweave.llm.subword_sampling import decode_ids, sample_segmentations
 from adweave.llm.toxicity import fit_toxicity, held_out, toxicity_scores
 from adweave.llm.vector_search import scaled_vector, top_products
@@ -71,3 +74,18 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document the one of equal text that stays."""
     return exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find leaked test texts."""
+    return best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 20)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a training mix takes whose sources have given weights."""
+    return mix_sources(read_table(spark, data_dir, "documents"))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every vector around one of eight centroids."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
