@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters stripped from both ends of a raw log line: blank, tab, CR, LF.
 LINE_BLANKS = " \t\r\n"
-_STRIP_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+$"
+_STRIP_PATTERN = r"^[ \t\r\n]+|[ \t\r\n]+\z"
 BAR = "|"
 
 
@@ -24,7 +24,7 @@ def strip_chars(c, chars: str) -> Column:
     """Remove any of ``chars`` at both ends of the text."""
     cls = "".join("\\" + ch if ch in "\\^-[]" else ch for ch in chars)
     cls = cls.replace("\r", "\\r").replace("\n", "\\n").replace("\t", "\\t")
-    return F.regexp_replace(col_of(c), f"^[{cls}]+|[{cls}]+$", "")
+    return F.regexp_replace(col_of(c), rf"^[{cls}]+|[{cls}]+\z", "")
 
 
 def split_keep_empty(c, sep: str) -> Column:

@@ -11,6 +11,7 @@ from adweave.operators.neighbors import keyword_neighbors
 from adweave.operators.ordering import top_per_group
 from adweave.plans.common import out_dir, table
 from adweave.sinks.tables import TableSet, new_version, write_parquet
+from adweave.sources.records import check_sources, csv_records
 
 INDEX_TABLES = ["kw_app", "kw_norm", "app_kw", "kw_heat", "kwid_kw", "kw_kwid"]
 # Key columns of each lookup table, in key order.
@@ -108,6 +109,39 @@ def build_index_from_dir(spark: SparkSession, data_dir: str, index_root: str | N
     return root, version
 
 
+def checked_sources(spark: SparkSession, files: dict[str, str], output: str) -> DataFrame:
+    """Check CSV source files before an index build: one row per source, refused if any record has not two fields.
+
+    The bad records are written to ``<output>/bad_records``, the check to ``<output>/sources``.
+    """
+    records = csv_records(spark, files)
+    write_parquet(records, f"{output}/records")
+    records = spark.read.parquet(f"{output}/records")
+    write_parquet(records.filter("fields <> 2").select("source", "fields", "line"), f"{output}/bad_records")
+    write_parquet(check_sources(records, list(files)), f"{output}/sources")
+    return spark.read.parquet(f"{output}/sources")
+
+
+def build_index_from_files(spark: SparkSession, files: dict[str, str], index_root: str, output: str) -> str:
+    """Build the index from CSV files of ``searches``, ``keywords`` and ``heat_hints``, and return its version.
+
+    All records are checked before any is used.  With a refused file nothing is built, and the previous index stays.
+    """
+    refused = checked_sources(spark, files, output).filter("not accepted").orderBy("source").collect()
+    if refused:
+        raise ValueError("; ".join(f"{r['source']}: {r['bad_records']} of {r['records']} records have not two fields" for r in refused))
+    long = {r["source"] for r in spark.read.parquet(f"{output}/records").filter("lines > 1").select("source").distinct().collect()}
+
+    def fields(source: str, second: str) -> DataFrame:
+        # Only files that need it are read whole by one task.
+        return (spark.read.schema(f"kwid string, {second} string").option("escape", '"').option("nullValue", "\0")
+                .option("multiLine", source in long).csv(files[source]))
+
+    searches = fields("searches", "applist").withColumn("crawled_at", F.lit(None).cast("timestamp"))
+    hints = fields("heat_hints", "hint").withColumn("hint", F.col("hint").try_cast("long"))
+    return build_index(spark, searches, fields("keywords", "kw"), hints, index_root)
+
+
 def keyword_index_build(spark: SparkSession, data_dir: str, index_root: str | None = None) -> DataFrame:
     """Build and commit the index; one row per written table with its row count."""
     root, version = build_index_from_dir(spark, data_dir, index_root)

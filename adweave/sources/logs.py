@@ -9,9 +9,12 @@ file.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from adweave.functions.text import (
     day_from_file_name, first_token, has_prefix, is_signed_integer, split_blanks,
@@ -27,19 +30,44 @@ HEADER_LINE = ",".join(IMPRESSION_HEADER)
 
 def read_text_lines(spark: SparkSession, path: str, glob: str | None = None,
                     recursive: bool = True) -> DataFrame:
-    """Lines of text (or gzip text) files as ``file_name, line``.
+    """Lines of text files, plain or gzip by their ending, as ``file_path, file_name, line``.
 
     ``glob`` filters file names (e.g. ``sum*``); Hadoop listing already skips
-    names that start with a dot or an underscore.
+    names that start with a dot or an underscore.  Only LF ends a line.
     """
-    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower()).option("lineSep", "\n")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return (reader.text(path)
-            .select(F.col("_metadata.file_name").alias("file_name"),
+            .select(F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_name").alias("file_name"),
                     F.col("value").alias("line")))
 
 
+def read_day_folders(spark: SparkSession, root: str, prefix: str, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
+    """Lines of the log files under ``<root>/YYYYMMDD``, with the folder's day: ``day, file_name, line``.
+
+    Only files whose name starts with ``prefix`` are read, and only the folders from ``start`` to ``end`` (both
+    included; None: no bound).  Days without a folder give no lines; a missing ``root`` is an error.
+    """
+    folders = "[0-9]" * 8
+    if start and end:
+        days = [start + dt.timedelta(n) for n in range((end - start).days + 1)]
+        folders = "{" + ",".join(f"{d:%Y%m%d}" for d in days) + "}" if days else "-"
+    root = root.rstrip("/")
+    try:
+        lines = read_text_lines(spark, f"{root}/{folders}", f"{prefix}*")
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = read_text_lines(spark, root, recursive=False).limit(0)  # fails as well if there is no root
+    day = F.try_to_date(F.regexp_extract("file_path", r".*/([0-9]{8})/", 1), "yyyyMMdd")
+    found = lines.select(day.alias("day"), "file_name", "line").filter("day is not null")
+    if start:
+        found = found.filter(F.col("day") >= F.lit(start))
+    return found.filter(F.col("day") <= F.lit(end)) if end else found
+
+
 def impression_parts(lines: DataFrame) -> DataFrame:
     """Add ``parts`` (stripped line split at every comma) and ``n_parts``."""
     return (lines
@@ -62,13 +90,13 @@ def parse_impression_lines(lines: DataFrame, prefix: str = IMPRESSION_PREFIX,
 
     A line is kept when it has exactly ``len(header)`` comma parts and its first
     part is neither empty nor the header name.  Output: file_name, line_no (if the
-    lines have one), day (from the file name), then the header columns.
+    lines have one), day (of the lines, else from the file name), then the header columns.
     """
     parts = impression_parts(select_impression_files(lines, prefix))
     keep = parts.filter(_impression_valid(len(header)))
     cols = [F.col("parts")[i].alias(name) for i, name in enumerate(header)]
-    return keep.select("file_name", *(c for c in lines.columns if c == "line_no"),
-                       day_from_file_name("file_name").alias("day"), *cols)
+    day = F.col("day") if "day" in lines.columns else day_from_file_name("file_name").alias("day")
+    return keep.select("file_name", *(c for c in lines.columns if c == "line_no"), day, *cols)
 
 
 def quarantine_impression_lines(lines: DataFrame, prefix: str = IMPRESSION_PREFIX,
