@@ -32,6 +32,8 @@ PART_ROWS = 6_000
 ROUNDS = 3
 LEAST_TEXTS = 3
 LEAST_DEVIATION = 4.0
+#: Log-odds of every text where nothing could be learned.
+UNLEARNED_BIAS = -5.0
 
 
 @dataclass
@@ -97,7 +99,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
 
     At most ``sample_rows`` labels are used, chosen by a hash of the id; this bounds the cost of the fit at
     any corpus size, and the sample is small enough to be broadcast.  Null labels and texts are left out.
-    Without any row left, every text gets the score 0.5.
+    If the labels left are all alike or none is left, there is nothing to learn, and no text counts as toxic.
     """
     spark = documents.sparkSession
     ensure_checkpoint_dir(spark)
@@ -117,6 +119,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     sample = (known.select("toxic", "text")
               .mapInArrow(features, "toxic int, terms array<int>").checkpoint())
     rows, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    if toxic in (0, rows):
+        return TermMachine(UNLEARNED_BIAS, np.zeros((1 << bits, factors + 1), np.float32), ~every)
     share = (toxic + 0.5) / (rows + 1)
     expected = F.col("texts") * share
     spread = F.sqrt(expected * (1 - share) * (1 - F.col("texts") / (rows + 1)))

@@ -45,4 +45,7 @@ def test_toxicity_of_held_out_texts(spark):
 def test_toxicity_without_labels(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, toxic int")
     docs = spark.createDataFrame([(1, "some text"), (2, None)], "doc_id long, text string")
-    assert all(r["score"] <= 0.5 for r in toxicity_scores(docs, fit_toxicity(empty.drop("toxic"), empty.drop("text"))).collect())
+    for labelled in (empty, spark.createDataFrame([(i, f"word{i} text", 1) for i in range(20)], empty.schema)):
+        machine = fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
+        assert [r["score"] < 0.1 for r in toxicity_scores(docs, machine).collect()] == [True, True]
+        assert toxicity_scores(docs.limit(0), machine).count() == 0
