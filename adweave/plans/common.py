@@ -18,7 +18,10 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def impressions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table(spark, data_dir, "impressions")
+    """The impressions table; each row becomes many in most jobs, so a small table is first dealt to all cores."""
+    rows = table(spark, data_dir, "impressions")
+    cores = spark.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else rows.repartition(cores)
 
 
 def weights(spark: SparkSession, data_dir: str) -> DataFrame:
