@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adweave.operators import crosses
 from adweave.operators.clicks import click_weights as weights_of
 from adweave.plans.common import TRAIN_BEFORE, before, from_day, impressions, out_dir, table, weights
+from adweave.plans.count_state import CountState
 from adweave.sinks.tables import TableSet, new_version, write_parquet
 from adweave.sources.logs import parse_impression_lines
 
@@ -30,24 +31,18 @@ def cross_count_json_export(spark: SparkSession, data_dir: str, output: str | No
 
 def train_rate_tables(spark: SparkSession, impression_rows: DataFrame, conversions: DataFrame,
                       tables_root: str) -> DataFrame:
-    """Count crosses of parsed impression rows, add the saved counts, write counts and rates.
+    """Count crosses of parsed impression rows, add them to the saved counts, write counts and rates.
 
-    The saved table set under ``tables_root`` is read when one was committed;
-    the new count and rate tables are written as a new version and committed
-    together only after both writes succeed.  Returns every cross with its
-    rate (null without clicks), read back from the written count table.
+    The counts saved under ``tables_root`` by earlier runs stay as they are, and the new ones are written beside them
+    (see ``CountState``).  Counts and rates take force together, after both are written.  Returns every cross with its
+    rate (null without clicks), read back from the written counts.
     """
-    store = TableSet(spark, tables_root)
-    prior = store.read("counts")
-    counts = crosses.cross_counts(impression_rows, weights_of(conversions))
-    if prior is not None:
-        counts = crosses.merge_counts(prior, counts)
-    version = new_version()
-    store.write(version, "counts", counts)
-    written = store.read("counts", version)
-    store.write(version, "rates", crosses.cross_rates(written))
-    store.commit(version, ["counts", "rates"])
-    return crosses.with_rate(store.read("counts", version))
+    state = CountState(spark, tables_root)
+    version, tables = state.write(crosses.cross_counts(impression_rows, weights_of(conversions)))
+    counts = state.read(tables)
+    state.store.write(version, "rates", crosses.cross_rates(counts))
+    state.commit(version, tables, ["counts", "rates"])
+    return crosses.with_rate(counts)
 
 
 def cross_rate_training(spark: SparkSession, data_dir: str, tables_root: str | None = None) -> DataFrame:
@@ -77,7 +72,7 @@ def daily_cross_count_rollup(spark: SparkSession, data_dir: str, state_root: str
     a commit log with one row per finished day; the state after day d is the
     sum of the partitions up to d.  A run counts the days not yet
     committed in one distributed job, replaces just their partitions and then
-    commits them.  A commit also names the newest arrival that was counted: a day that got
+    commits them day by day.  A commit also names the newest arrival that was counted: a day that got
     late impressions since is counted anew, which replaces its partition.  The report (crosses, clicks and shows of
     the state after each day) is computed from the saved partitions in one
     pass: a cross enters the state on the first day it occurs.
@@ -100,7 +95,8 @@ def daily_cross_count_rollup(spark: SparkSession, data_dir: str, state_root: str
                  .agg(F.sum("_clicks").alias("clicks"), F.sum("_shows").alias("shows")))
         (daily.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(daily_path))
-        store.commit_tags(new_version(), ["daily"], [tags[d] for d in pending])
+        for day in pending:  # a stopped run goes on after the last day saved here
+            store.commit(new_version(), ["daily"], tags[day])
     schema = crosses.cross_counts(imp, w).schema.add("day", "date")
     daily = spark.read.schema(schema).parquet(daily_path) if days else spark.createDataFrame([], schema)
     return rollup_report(daily, days)

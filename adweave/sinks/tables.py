@@ -63,13 +63,6 @@ class TableSet:
         (self.spark.createDataFrame(row, "version string, tables string, tag string, committed_ns long")
          .coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMIT_LOG}"))
 
-    def commit_tags(self, version: str, names, tags) -> None:
-        """Record several finished steps (one row per tag) in one append."""
-        now = time.time_ns()
-        rows = [(f"{version}-{i:06d}", ",".join(names), t, now) for i, t in enumerate(tags)]
-        (self.spark.createDataFrame(rows, "version string, tables string, tag string, committed_ns long")
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/{COMMIT_LOG}"))
-
     def commits(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(f"{self.root}/{COMMIT_LOG}")
