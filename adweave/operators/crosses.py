@@ -12,7 +12,7 @@ a tenth of all rows) is summed map-side as well.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.text import split_bar
@@ -107,21 +107,30 @@ def json_rows_to_counts(rows: DataFrame) -> DataFrame:
                        F.col("counts")[0].alias("clicks"), F.col("counts")[1].alias("shows"))
 
 
+def short_key() -> list[Column]:
+    """Two 64-bit hashes of a cross, in place of its four texts.
+
+    The second confirms a match of the first, so two crosses are mixed up only if 128 bits agree by chance.
+    """
+    return [F.xxhash64(*CROSS_KEY).alias("_k1"), F.xxhash64(F.lit(1), *reversed(CROSS_KEY)).alias("_k2")]
+
+
 def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr",
                user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS) -> DataFrame:
     """Score each impression row by the mean ``value_col`` of its crosses found in ``lookup``.
 
     Rows with equal ids are copies, so the crosses are expanded once per
     distinct id and the scores joined back to every row; ``matched`` counts
-    the crosses found (repeats counted), ``score`` is null when none is.
+    the crosses found (repeats counted), ``score`` is null when none is.  Only ids and
+    short keys are shuffled, not the texts of the sixty or so crosses of each id.
     """
     distinct_rows = impressions.select("cid", *user_columns, *ad_columns).dropDuplicates(["cid"])
-    crosses = explode_crosses(distinct_rows, ["cid"], user_columns, ad_columns)
-    table = lookup.select(*CROSS_KEY, F.col(value_col).alias("_v"))
+    crosses = explode_crosses(distinct_rows, ["cid"], user_columns, ad_columns).select("cid", *short_key())
+    table = lookup.select(*short_key(), F.col(value_col).alias("_v"))
     # The rates of one id are summed in ascending order, so ids with the same
     # crosses get bit-equal scores whatever order the shuffle delivers them in;
     # the list is bounded by the crosses of one row.
-    vals = (crosses.join(table, CROSS_KEY, "inner")
+    vals = (crosses.join(table, ["_k1", "_k2"], "inner")
             .groupBy("cid")
             .agg(F.array_sort(F.collect_list("_v")).alias("_vals")))
     per_id = vals.select("cid", F.size("_vals").cast("int").alias("matched"),

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from adweave.plans.labels import labelled_log_folders
+from adweave.sources.logs import read_impression_csv
 
 TAIL = ",".join(str(i) for i in range(21))
 
@@ -63,3 +64,11 @@ def test_new_days_have_no_label(spark, scratch):
 def test_a_missing_root_is_an_error(spark, scratch):
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         labelled_log_folders(spark, f"{scratch}/nowhere", output=f"{scratch}/out")
+
+
+def test_csv_files_of_several_days_are_one_table(spark, scratch):
+    header = ",".join(["cid"] * 22)
+    write(scratch, "20260301", "sum_0.csv", [header, f'"a,b",{TAIL}'], False)
+    write(scratch, "20260302", "sum_0.csv", [header, f"c,,{TAIL[2:]}"], True)
+    found = read_impression_csv(spark, [f"{scratch}/20260301", f"{scratch}/20260302/sum_0.csv.gz"])
+    assert sorted((r.cid, r.adx, r.marketing_sdk) for r in found.collect()) == [("a,b", "0", "20"), ("c", None, "20")]
