@@ -4,20 +4,49 @@ import os
 import zlib
 from collections import Counter
 from math import exp
-from random import Random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from adweave.llm.chat_format import format_conversations, masked_texts, read_turns
 from adweave.llm.packing import complete_bins, packed_documents
 from adweave.llm.queries import sampled_segmentations
-from adweave.llm.subword_sampling import Lattices, decode_ids, sample, sample_segmentations
+from adweave.llm.subword_sampling import BYTES_WEIGHT, Vocabulary, decode_ids, decode_texts, sample_segmentations, sample_texts
 from pyspark.sql import functions as F
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
+        return Vocabulary(file.read())
+
+
+def all_segmentations(vocabulary, text):
+    """Brute force: ids of every way to write the text, with its weight."""
+    ids = {vocabulary.written[i].as_py().decode(): i for i in range(vocabulary.size)
+           if not (vocabulary.processor.is_byte(i) or vocabulary.processor.is_control(i) or vocabulary.processor.is_unknown(i))}
+    covered = {c for piece in ids for c in piece}
+    found = {}
+
+    def extend(at, own, weight):
+        if at == len(text):
+            found[own] = weight
+            return
+        edges = [(end, (ids[text[at:end]],), vocabulary.weight[ids[text[at:end]]])
+                 for end in range(at + 1, len(text) + 1) if text[at:end] in ids]
+        if text[at] not in covered:
+            edges = [(at + 1, tuple(vocabulary.byte_ids[b] for b in text[at].encode()), BYTES_WEIGHT)]
+        for end, part, score in edges:
+            extend(end, own + part, weight * exp(score))
+
+    extend(0, (), 1.0)
+    return found
+
+
 def test_packed_pieces_fill_sequences_without_gaps(documents, prose):
     texts = [None, "", "It's  DON'T\n<|endoftext|> x.", "É ß 漢字 á İ ΟΔΟΣ. 42%", prose(1, 3000)] + [prose(i, i * 7) for i in range(60)]
     rows = packed_documents(documents(enumerate(texts)), capacity=256).orderBy("sequence_id", "offset").collect()
@@ -87,12 +116,43 @@ def test_whole_documents_are_segmented_and_decoded(spark, documents, prose, scra
     assert Counter(r["key"] for r in found) == {"0": 2, "1": 1, "2": 1, "3": 2}
 
 
-def test_first_samples_follow_the_segmentation_probabilities():
-    with open(os.path.join(FOLDER, "piece_bpe_32k.model"), "rb") as file:
-        lattices = Lattices(file.read())
-    drawn = [sample(lattices, "the cat", 2, Random(i)) for i in range(4000)]
-    first = Counter(tuple(d[0][0]) for d in drawn)
-    chance = {tuple(ids): exp(log_prob) for d in drawn for ids, log_prob, _ in d}
-    for ids, p in chance.items():
-        assert abs(first[ids] / 4000 - p) < 0.035
-    assert all(tuple(d[0][0]) != tuple(d[1][0]) for d in drawn)
+def test_ordered_pairs_of_samples_follow_the_segmentation_probabilities(vocabulary):
+    """Drawing without replacement gives a pair (a, b) with probability p(a) p(b) / (1 - p(a))."""
+    texts, weights = ["the cat", "a\nof"], {}
+    for text in texts:
+        ways = all_segmentations(vocabulary, " " + text)
+        weights[text] = {ids: w / sum(ways.values()) for ids, w in ways.items()}
+    for text, chance in weights.items():
+        times = 20_000
+        first, second = (ids.to_pylist() for _, ids, _, _ in sample_texts(vocabulary, [text] * times, list(range(times)), 2))
+        pairs = Counter(zip(map(tuple, first), map(tuple, second), strict=True))
+        expected = {(a, b): chance[a] * chance[b] / (1 - chance[a]) for a in chance for b in chance if a != b}
+        assert set(pairs) <= set(expected)
+        assert all(abs(pairs[pair] / times - p) < 5 * (p / times) ** 0.5 + 1e-4 for pair, p in expected.items())
+
+
+def test_short_texts_give_every_segmentation_once(vocabulary):
+    for text in ("the", "a b", "aaaa", "\n x\t", "é𝕏 ▁", "  x  y"):
+        ways = all_segmentations(vocabulary, " " + text)
+        found = [(tuple(ids[0].as_py()), score[0], included[0])
+                 for _, ids, score, included in sample_texts(vocabulary, [text], [5], len(ways) + 3) if len(ids)]
+        assert sorted(ids for ids, _, _ in found) == sorted(ways)
+        assert all(abs(exp(score) - ways[ids] / sum(ways.values())) < 1e-9 and included == 1 for ids, score, included in found)
+
+
+def test_inclusion_probabilities_weigh_samples_without_bias(vocabulary):
+    """Values divided by their inclusion probabilities add up to the mean over all segmentations."""
+    ways = all_segmentations(vocabulary, " the cat")
+    mean, times = sum(w * len(ids) for ids, w in ways.items()) / sum(ways.values()), 20_000
+    total = sum(exp(p) / q * len(ids) for _, lists, scores, included in sample_texts(vocabulary, ["the cat"] * times, list(range(times)), 2)
+                for ids, p, q in zip(lists.to_pylist(), scores, included, strict=True))
+    assert abs(total / times - mean) < 0.03 * mean
+
+
+def test_decoding_equals_the_library_also_for_broken_characters(vocabulary):
+    rng = np.random.default_rng(1)
+    lists = [rng.integers(3, vocabulary.size, n).tolist() for n in range(40)]
+    lists = [[i for i in ids if not vocabulary.processor.is_byte(i)] for ids in lists]
+    assert decode_texts(vocabulary, pa.array([*lists, None], pa.list_(pa.int32()))).to_pylist() == [vocabulary.processor.decode(x) if x else "" for x in lists] + [None]
+    broken = [int(vocabulary.byte_ids[0xC3]), int(vocabulary.byte_ids[0x41])]
+    assert decode_texts(vocabulary, pa.array([broken, lists[5]], pa.list_(pa.int32()))).to_pylist() == list(map(vocabulary.processor.decode, [broken, lists[5]]))
