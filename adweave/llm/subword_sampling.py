@@ -27,18 +27,15 @@ from pyspark.sql.types import StringType, StructField, StructType
 SAMPLES = 2
 SHARPNESS = 1.0
 #: Texts are worked on in groups of about this many bytes; a longer text is a group of its own.
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 500_000
 #: Logarithm of the weight of a character that no piece covers.
 BYTES_WEIGHT = -20.0
 
 
-class Vocabulary:
-    """The pieces of a SentencePiece model as a trie, in which many places of a text are looked up at once.
+class Pieces:
+    """What the ids of a SentencePiece model stand for."""
 
-    The weight of a piece falls with its rank in the vocabulary, to the power ``sharpness``.
-    """
-
-    def __init__(self, model: bytes, sharpness: float = SHARPNESS):
+    def __init__(self, model: bytes):
         from sentencepiece import SentencePieceProcessor
 
         self.processor = SentencePieceProcessor(model_proto=model)
@@ -46,7 +43,7 @@ class Vocabulary:
         names = self.processor.id_to_piece(list(range(self.size)))
         self.byte_ids = np.full(256, self.processor.unk_id(), np.int32)
         # in here pieces keep the blank as it is, so that a written U+2581 is a character like any other
-        written, pieces = [], []
+        written, self.pieces = [], []
         for i, name in enumerate(names):
             if self.processor.is_byte(i):
                 self.byte_ids[int(name[1:-1], 16)] = i
@@ -54,14 +51,24 @@ class Vocabulary:
             elif self.processor.is_control(i) or self.processor.is_unknown(i):
                 written.append(self.processor.decode([i]).encode())
             else:
-                pieces.append((name.replace("▁", " "), i))
-                written.append(pieces[-1][0].encode())
+                self.pieces.append((name.replace("▁", " "), i))
+                written.append(self.pieces[-1][0].encode())
         #: What each id stands for; the second half is for the start of a text, where one blank is left out.
         self.written = pa.array(written + [w.removeprefix(b" ") for w in written], pa.large_binary())
+
+
+class Vocabulary(Pieces):
+    """The pieces of a model as a trie, in which many places of a text are looked up at once.
+
+    The weight of a piece falls with its rank in the vocabulary, to the power ``sharpness``.
+    """
+
+    def __init__(self, model: bytes, sharpness: float = SHARPNESS):
+        super().__init__(model)
         self.weight = np.zeros(self.size)
-        for rank, (_, i) in enumerate(sorted(pieces, key=lambda x: -self.processor.get_score(x[1]))):
+        for rank, (_, i) in enumerate(sorted(self.pieces, key=lambda x: -self.processor.get_score(x[1]))):
             self.weight[i] = -sharpness * log(rank + 2)
-        self._build_trie(pieces)
+        self._build_trie(self.pieces)
 
     def _build_trie(self, pieces: list[tuple[str, int]]) -> None:
         """The child of state ``s`` for letter ``c`` stands at ``base[s] + c``, if ``s`` is the owner of that slot."""
@@ -338,7 +345,13 @@ def sample_segmentations(rows: DataFrame, key: Column, samples: int = SAMPLES, m
             .mapInArrow(encode, "key string, sample int, ids array<int>, log_prob double, inclusion double"))
 
 
-def decode_texts(vocabulary: Vocabulary, ids: pa.ListArray) -> pa.Array:
+@lru_cache(maxsize=1)
+def _pieces(model: bytes) -> Pieces:
+    """Decoding needs no trie."""
+    return Pieces(model)
+
+
+def decode_texts(vocabulary: Pieces, ids: pa.ListArray) -> pa.Array:
     """The text of each list of ids (null: null)."""
     number = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     bounds = np.concatenate([[0], np.cumsum(number)])
@@ -359,9 +372,9 @@ def decode_ids(rows: DataFrame, model_file: str | None = None) -> DataFrame:
     sent = rows.sparkSession.sparkContext.broadcast(_model(model_file))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _vocabulary(sent.value)
+        pieces = _pieces(sent.value)
         for batch in batches:
             for part in _groups(batch, pc.list_value_length(batch.column("ids"))):
-                yield pa.RecordBatch.from_arrays([*part.columns, decode_texts(vocabulary, part.column("ids"))], [*part.schema.names, "decoded"])
+                yield pa.RecordBatch.from_arrays([*part.columns, decode_texts(pieces, part.column("ids"))], [*part.schema.names, "decoded"])
 
     return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
