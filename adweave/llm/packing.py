@@ -2,8 +2,8 @@
 
 How many sequences are needed depends only on how many pieces there are of each length.  That
 table has as many rows as a sequence has tokens, at any corpus size, so the search runs on it:
-the longest length left gets completed by the fillings that leave the least room, each used as
-often as the counts allow.  Pieces then find their place by their number among the pieces of
+best-fit decreasing gives a first solution, and a branch-and-bound search completes sequences around
+the longest length left, each filling used as often as the counts allow.  Pieces then find their place by their number among the pieces of
 the same length.
 """
 
@@ -26,7 +26,8 @@ from adweave.session import ensure_checkpoint_dir
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 CACHED_WORDS = 600_000
-BRANCHES = 3
+#: So many fillings are compared by their waste before the search takes the first.
+FIRST_CHOICES = 3
 #: Byte-level vocabularies write the bytes that have no visible Latin-1 character as the letters from U+0100 on.
 BYTE_LETTERS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
 SEARCH_STEPS = 12_000
@@ -113,24 +114,71 @@ def tokenized_pieces(documents: DataFrame, tokenizer_file: str, capacity: int =
             .withColumn("piece", F.col("piece").cast("int")))
 
 
-def _fillings(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
-    """Fillings of a sequence around the longest length left, with how often each can be used; least waste first.
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], int]]:
+    """Best-fit decreasing on numbers of pieces: each piece, longest first, goes where it leaves the least room.
 
-    With one more piece chosen, the longest piece that still fits dominates all shorter ones, so each choice of
-    the second piece gives one filling.
+    Sequences with the same filling are kept as one, so the work doesn't grow with the number of pieces.
     """
+    by_room: dict[int, list[tuple[dict[int, int], int]]] = {}
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        for room in [*sorted(r for r in by_room if r >= length), capacity]:
+            # a sequence stays the best fit until no further piece of this length fits
+            each, waiting = room // length, by_room.pop(room, [])
+            if room == capacity:
+                waiting = [({}, left)]
+            while waiting and left:
+                filling, times = waiting.pop()
+                full = min(times, left // each)
+                rest = min(left - full * each, each - 1) if times > full else 0
+                for number, own in ((each, full), (rest, 1 if rest else 0)):
+                    if own:
+                        by_room.setdefault(room - number * length, []).append(({**filling, length: number}, own))
+                        left -= number * own
+                        times -= own
+                if times and room < capacity:
+                    waiting.append((filling, times))
+            if waiting:
+                by_room.setdefault(room, []).extend(waiting)
+            if not left:
+                break
+    return [group for groups in by_room.values() for group in groups]
+
+
+def _completions(rest: np.ndarray, free: int, longest: int) -> Iterator[dict[int, int] | None]:
+    """All ways to fill ``free`` tokens with pieces of at most ``longest``; None for one that leaves room for another piece."""
+    able = np.flatnonzero(rest[:min(free, longest) + 1])
+    if not len(able):
+        yield None if rest[:free + 1].any() else {}
+    for length in able[::-1].tolist():
+        for number in range(min(int(rest[length]), free // length), 0, -1):
+            rest[length] -= number
+            for others in _completions(rest, free - number * length, length - 1):
+                yield None if others is None else {length: number, **others}
+            rest[length] += number
+
+
+def _fillings(counts: np.ndarray, capacity: int) -> Iterator[tuple[dict[int, int], int] | None]:
+    """Fillings of a sequence around the longest length left, with how often each can be used.
+
+    First come those that promise the least waste, then all others, each made when the search asks for it.  None
+    stands for a filling that another one dominates, since a further piece fits into it.
+    """
+    counts = counts.copy()
     lengths = np.arange(len(counts))
     longest = int(np.flatnonzero(counts)[-1])
     left = counts.copy()
     left[longest] -= 1
+    # with one more piece chosen, the longest piece that still fits dominates all shorter ones
     fits = np.maximum.accumulate(np.where(left > 0, lengths, 0))
     room = capacity - longest
     second = np.flatnonzero(left[:room + 1])
     total = second + fits[room - second]
+    second = second[np.lexsort((-second, -total))].tolist() or [0]
     found = []
-    for choice in ([0] if not len(second) else second[np.lexsort((-second, -total))][:BRANCHES]):
+    for choice in second[:FIRST_CHOICES]:
         filling, free, rest = {longest: 1}, room, left.copy()
-        take = int(choice)
+        take = choice
         while take:
             number = min(int(rest[take]), free // take) if take * 2 <= free and take != choice else 1
             filling[take] = filling.get(take, 0) + number
@@ -138,59 +186,61 @@ def _fillings(counts: np.ndarray, capacity: int) -> list[tuple[dict[int, int], i
             free -= number * take
             able = np.flatnonzero(rest[:free + 1])
             take = int(able[-1]) if len(able) else 0
-        times = min(int(counts[length]) // number for length, number in filling.items())
-        found.append((free, filling, times))
-    return [(filling, times) for _, filling, times in sorted(found, key=lambda x: x[0])]
+        found.append((free, filling))
+    used = lambda filling: min(int(counts[length]) // number for length, number in filling.items())
+    for _, filling in sorted(found, key=lambda x: x[0]):
+        yield filling, used(filling)
+    for others in _completions(left, room, longest):
+        if others is None:
+            yield None
+            continue
+        filling = {**others, longest: others.get(longest, 0) + 1}
+        if all(filling != own for _, own in found):
+            yield filling, used(filling)
 
 
 def complete_bins(counts: np.ndarray, capacity: int, steps: int = SEARCH_STEPS) -> list[tuple[dict[int, int], int]]:
     """Fillings (length: number of pieces) and how often each is used, so that all pieces are packed.
 
-    ``counts[n]`` is the number of pieces of length ``n``.  The first way down the search tree always takes the
-    filling with the least waste; it gives the first solution.  The search then goes back and tries other
-    fillings, leaving a branch when the tokens left can't fit into fewer sequences than the best solution has.
-    It ends at the lower bound or after ``steps`` fillings.
+    ``counts[n]`` is the number of pieces of length ``n``.  Best-fit decreasing gives the first solution.  The search
+    then completes one sequence after the other around the longest piece left, and goes back to try other fillings,
+    leaving a branch when its waste so far means that it can't need fewer sequences than the best solution.  It ends
+    at the lower bound, when nothing is left to try, or after ``steps`` fillings.
     """
     counts = counts.astype(np.int64).copy()
     tokens = int(counts @ np.arange(len(counts)))
     least = max(-(-tokens // capacity), int(counts[capacity // 2 + 1:].sum()))
-    best: list[tuple[dict[int, int], int]] = []
-    best_size, used, path = None, 0, []
-    open_choices: list[list[tuple[dict[int, int], int]]] = []
+    best = best_fit(counts, capacity)
+    best_size, used, path = sum(times for _, times in best), 0, []
 
-    def back() -> None:
+    def use(filling: dict[int, int], times: int) -> None:
         nonlocal used, tokens
-        filling, times = path.pop()
-        for length, number in filling.items():
-            counts[length] += number * times
-            tokens += length * number * times
-        used -= times
-
-    while steps > 0 or best_size is None:
-        bounded = best_size is not None and used + -(-tokens // capacity) >= best_size
-        if tokens == 0 and not bounded:
-            best, best_size = list(path), used
-            if best_size <= least:
-                break
-            bounded = True
-        if not bounded:
-            steps -= 1
-            open_choices.append(_fillings(counts, capacity))
-        else:
-            while open_choices and not open_choices[-1]:
-                open_choices.pop()
-                if path:
-                    back()
-            if not open_choices:
-                break
-            if len(path) == len(open_choices):
-                back()
-        filling, times = open_choices[-1].pop(0)
-        path.append((filling, times))
-        used += times
         for length, number in filling.items():
             counts[length] -= number * times
             tokens -= length * number * times
+        used += times
+
+    open_choices = [_fillings(counts, capacity)]
+    while best_size > least and open_choices and steps > 0:
+        steps -= 1
+        try:
+            choice = next(open_choices[-1])
+        except StopIteration:
+            open_choices.pop()
+            if path:
+                filling, times = path.pop()
+                use(filling, -times)
+            continue
+        if choice is None:
+            continue
+        use(*choice)
+        if tokens and used + -(-tokens // capacity) < best_size:
+            path.append(choice)
+            open_choices.append(_fillings(counts, capacity))
+            continue
+        if not tokens and used < best_size:
+            best, best_size = [*path, choice], used
+        use(choice[0], -choice[1])
     return best
 
 

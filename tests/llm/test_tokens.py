@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from adweave.llm.chat_format import format_conversations, masked_texts, read_turns
-from adweave.llm.packing import complete_bins, packed_documents
+from adweave.llm.packing import best_fit, complete_bins, packed_documents
 from adweave.llm.queries import sampled_segmentations
 from adweave.llm.subword_sampling import BYTES_WEIGHT, Vocabulary, decode_ids, decode_texts, sample_segmentations, sample_texts
 from pyspark.sql import functions as F
@@ -77,7 +77,30 @@ def test_bins_reach_a_known_optimum():
         assert sum(length * n for length, n in filling.items()) <= 100
         packed.update({length: n * times for length, n in filling.items()})
     assert packed == Counter({int(i): int(n) for i, n in enumerate(counts) if n})
-    assert sum(times for _, times in fillings) <= 201
+    assert sum(times for _, times in fillings) <= 200
+
+
+def test_bins_are_never_more_than_best_fit_needs():
+    """Compared with best-fit decreasing done piece by piece."""
+    for seed in range(12):
+        rng = np.random.default_rng(seed)
+        low, high = [(300, 1100), (1, 60), (1, 2048), (500, 700)][seed % 4]
+        lengths = rng.integers(low, high + 1, 400)
+        rooms: list[int] = []
+        for length in sorted(lengths.tolist(), reverse=True):
+            fitting = [r for r in rooms if r >= length]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append((min(fitting) if fitting else 2048) - length)
+        counts = np.bincount(lengths, minlength=2049)
+        assert sum(times for _, times in best_fit(counts, 2048)) == len(rooms)
+        packed = Counter()
+        fillings = complete_bins(counts, 2048)
+        for filling, times in fillings:
+            assert times > 0 and sum(length * n for length, n in filling.items()) <= 2048
+            packed.update({length: n * times for length, n in filling.items()})
+        assert packed == Counter(lengths.tolist())
+        assert sum(times for _, times in fillings) <= len(rooms)
 
 
 def test_conversations_read_back(spark):
