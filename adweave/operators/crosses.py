@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.text import split_bar
+from adweave.operators.slice_scores import score_slice
 from adweave.sources.tables import AD_COLUMNS, USER_COLUMNS
 
 CROSS_KEY = ["cf", "af", "cv", "av"]
 KEY_SEPARATOR = "&&"
+#: Impressions that are scored together in one task.
+ROWS_PER_SLICE = 250_000
 
 
 def _cells(columns, name_alias: str, words_alias: str):
@@ -107,37 +110,41 @@ def json_rows_to_counts(rows: DataFrame) -> DataFrame:
                        F.col("counts")[0].alias("clicks"), F.col("counts")[1].alias("shows"))
 
 
-def short_key() -> list[Column]:
-    """Two 64-bit hashes of a cross, in place of its four texts.
+def _word_hashes(columns) -> Column:
+    """Hashes of all (column, word) pairs of a row."""
+    hashes = lambda c: F.transform(split_bar(c), lambda word: F.xxhash64(F.lit(c), word))
+    return F.flatten(F.array(*map(hashes, columns)))
 
-    The second confirms a match of the first, so two crosses are mixed up only if 128 bits agree by chance.
-    """
-    return [F.xxhash64(*CROSS_KEY).alias("_k1"), F.xxhash64(F.lit(1), *reversed(CROSS_KEY)).alias("_k2")]
+
+def sliced_words(impressions: DataFrame, user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS) -> DataFrame:
+    """``cid, day``, the hashed words ``users`` and ``ads`` of each row, and the ``slice`` it is dealt to."""
+    slices = max(impressions.sparkSession.sparkContext.defaultParallelism, -(-impressions.count() // ROWS_PER_SLICE))
+    return impressions.select("cid", "day", _word_hashes(user_columns).alias("users"), _word_hashes(ad_columns).alias("ads"),
+                              F.pmod(F.xxhash64("cid"), F.lit(slices)).cast("int").alias("slice"))
+
+
+def slice_crosses(rows: DataFrame) -> DataFrame:
+    """The different crosses of each slice: ``slice, user, ad``."""
+    return (rows.select("slice", "users", "ads").repartition("slice")
+            .select("slice", "ads", F.explode("users").alias("user"))
+            .select("slice", "user", F.explode("ads").alias("ad")).distinct())
 
 
 def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr",
                user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS) -> DataFrame:
     """Score each impression row by the mean ``value_col`` of its crosses found in ``lookup``.
 
-    Rows with equal ids are copies, so the crosses are expanded once per
-    distinct id and the scores joined back to every row; ``matched`` counts
-    the crosses found (repeats counted), ``score`` is null when none is.  Only ids and
-    short keys are shuffled, not the texts of the sixty or so crosses of each id.
+    ``matched`` counts the crosses found (repeats counted), ``score`` is null when none is.  The rows are dealt to
+    slices, and each slice asks once for every different cross in it.  So neither the many crosses of each row
+    nor the whole lookup table are shuffled to a task, and a cross that most rows have is no hot key.
+    A cross is known by two 64-bit hashes, one per side.
     """
-    distinct_rows = impressions.select("cid", *user_columns, *ad_columns).dropDuplicates(["cid"])
-    crosses = explode_crosses(distinct_rows, ["cid"], user_columns, ad_columns).select("cid", *short_key())
-    table = lookup.select(*short_key(), F.col(value_col).alias("_v"))
-    # The rates of one id are summed in ascending order, so ids with the same
-    # crosses get bit-equal scores whatever order the shuffle delivers them in;
-    # the list is bounded by the crosses of one row.
-    vals = (crosses.join(table, ["_k1", "_k2"], "inner")
-            .groupBy("cid")
-            .agg(F.array_sort(F.collect_list("_v")).alias("_vals")))
-    per_id = vals.select("cid", F.size("_vals").cast("int").alias("matched"),
-                         (F.aggregate("_vals", F.lit(0.0), lambda acc, x: acc + x)
-                          / F.size("_vals")).alias("score"))
-    return (impressions.select("cid", "day").join(per_id, "cid", "left")
-            .select("cid", "day", F.coalesce("matched", F.lit(0)).alias("matched"), "score"))
+    rows = sliced_words(impressions, user_columns, ad_columns)
+    table = (lookup.filter(F.col(value_col).isNotNull())
+             .select(F.xxhash64("cf", "cv").alias("user"), F.xxhash64("af", "av").alias("ad"), F.col(value_col).alias("rate")))
+    rates = slice_crosses(rows).join(table, ["user", "ad"]).select(F.col("slice").alias("of"), "user", "ad", "rate")
+    return (rows.groupBy("slice").cogroup(rates.groupBy("of"))
+            .applyInArrow(score_slice, "cid string, day date, matched int, score double"))
 
 
 def count_rate_lookup(counts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from adweave.operators import crosses
 from adweave.operators.crosses import (
     count_rate_lookup, counts_to_json_rows, cross_counts, cross_rates, json_rows_to_counts,
     merge_counts, score_rows,
@@ -92,3 +93,15 @@ def test_scoring_is_the_mean_rate_of_found_crosses(inputs):
                 for cf in USER_COLUMNS for cv in _words(fields[cf]) if (cf, af, cv, av) in table]
         assert got[row[0]][0] == len(vals)
         assert got[row[0]][1] == pytest.approx(sum(vals) / len(vals))
+
+
+def test_each_slice_asks_once_for_a_cross_and_scores_do_not_depend_on_slices(spark, monkeypatch):
+    rows = [impression(f"i{i}", adx="x", pub_cat2="news|play" if i % 2 else "play|news", ad_bundle=f"b{i % 3}") for i in range(300)]
+    imps = impressions(spark, rows)
+    lookup = count_rate_lookup(cross_counts(imps, spark.createDataFrame([("i3", 1), ("i4", 3), ("i7", 7)], "cid string, weight int")))
+    whole = sorted(map(tuple, score_rows(imps, lookup).collect()))
+    monkeypatch.setattr(crosses, "ROWS_PER_SLICE", 20)
+    assert sorted(map(tuple, score_rows(imps, lookup).collect())) == whole
+    asked = crosses.slice_crosses(crosses.sliced_words(imps))
+    assert asked.count() == 15 * 16 * 6  # slices, user words, ad words; the rows have 300 * 16 * 4 crosses
+    assert len({(r[3], int(r[0][1:]) % 3) for r in whole}) == 3
