@@ -47,10 +47,9 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = impressions(spark, data_dir)
     w = weights(spark, data_dir)
     rates = crosses.cross_rates(crosses.cross_counts(imp, w))
-    scores = crosses.score_rows(imp, rates).select("cid", "score").dropDuplicates(["cid"])
-    labels = (imp.select("cid").join(w.select("cid", F.lit(1).alias("_c")), "cid", "left")
-              .select("cid", F.coalesce("_c", F.lit(0)).alias("label")))
-    return labels.join(scores, "cid", "inner").filter(F.col("score").isNotNull())
+    clicked = w.select("cid", F.lit(1).alias("_c"))
+    return (crosses.score_rows(imp, rates).filter(F.col("score").isNotNull()).join(clicked, "cid", "left")
+            .select("cid", F.coalesce("_c", F.lit(0)).alias("label"), "score"))
 
 
 def pairwise_auc(spark: SparkSession, data_dir: str) -> DataFrame:
