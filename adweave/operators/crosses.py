@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adweave.functions.text import split_bar
-from adweave.operators.slice_scores import score_slice
+from adweave.operators.slice_scores import ask_slice, count_slice, score_slice
 from adweave.sources.tables import AD_COLUMNS, USER_COLUMNS
 
 CROSS_KEY = ["cf", "af", "cv", "av"]
+#: A cross by two 64-bit hashes, of the user column with its word and of the ad column with its word.
+HASHED_KEY = ["user", "ad"]
 KEY_SEPARATOR = "&&"
 #: Impressions that are scored together in one task.
 ROWS_PER_SLICE = 250_000
@@ -63,15 +65,32 @@ def weighted_impressions(impressions: DataFrame, weights: DataFrame,
                     F.coalesce("_w", F.lit(1)).cast("long").alias("_shows")))
 
 
-def cross_counts(impressions: DataFrame, weights: DataFrame,
-                 user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS) -> DataFrame:
-    """Weighted clicks and shows per cross over all impression rows (repeats counted)."""
+def cross_counts(impressions: DataFrame, weights: DataFrame, user_columns=USER_COLUMNS,
+                 ad_columns=AD_COLUMNS, hashed: bool = False) -> DataFrame:
+    """Weighted clicks and shows per cross over all impression rows (repeats counted).
+
+    With ``hashed`` a cross is given by ``HASHED_KEY``, which is all that scoring needs.
+    """
+    if hashed:
+        return _hashed_counts(impressions, weights, user_columns, ad_columns)
     rows = weighted_impressions(impressions, weights, user_columns, ad_columns)
     return (explode_crosses(rows, ["_clicks", "_shows"], user_columns, ad_columns)
             .groupBy(*CROSS_KEY)
             .agg(F.sum("_clicks").alias("clicks"), F.sum("_shows").alias("shows")))
 
 
+def _hashed_counts(impressions: DataFrame, weights: DataFrame, user_columns, ad_columns) -> DataFrame:
+    """Each slice of impressions is counted in one task, next to the click weights of its ids.
+
+    So neither words nor the crosses of single rows are shuffled.  ``score_rows`` deals the same impressions in the same
+    way, and Spark then shuffles them once for both.
+    """
+    clicked = weights.select("cid", "weight", _slice_of("cid", _slices(impressions)))
+    return (sliced_words(impressions, user_columns, ad_columns).groupBy("slice").cogroup(clicked.groupBy("slice"))
+            .applyInArrow(count_slice, "user long, ad long, clicks long, shows long")
+            .groupBy(*HASHED_KEY).agg(F.sum("clicks").alias("clicks"), F.sum("shows").alias("shows")))
+
+
 def merge_counts(*tables: DataFrame) -> DataFrame:
     """Add count tables per cross; a cross missing in a table counts 0, 0."""
     union = tables[0].select(*CROSS_KEY, "clicks", "shows")
@@ -82,10 +101,14 @@ def merge_counts(*tables: DataFrame) -> DataFrame:
                  F.sum("shows").cast("long").alias("shows")))
 
 
+def _key(counts: DataFrame) -> list[str]:
+    return HASHED_KEY if "user" in counts.columns else CROSS_KEY
+
+
 def cross_rates(counts: DataFrame) -> DataFrame:
     """Crosses with at least one click and their rate clicks / shows."""
     return (counts.filter(F.col("clicks") != 0)
-            .select(*CROSS_KEY, "clicks", "shows",
+            .select(*_key(counts), "clicks", "shows",
                     (F.col("clicks") / F.col("shows")).alias("ctr")))
 
 
@@ -116,18 +139,23 @@ def _word_hashes(columns) -> Column:
     return F.flatten(F.array(*map(hashes, columns)))
 
 
+def _slices(impressions: DataFrame) -> int:
+    return max(impressions.sparkSession.sparkContext.defaultParallelism, -(-impressions.count() // ROWS_PER_SLICE))
+
+
+def _slice_of(cid: str, slices: int) -> Column:
+    return F.pmod(F.xxhash64(cid), F.lit(slices)).cast("int").alias("slice")
+
+
 def sliced_words(impressions: DataFrame, user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS) -> DataFrame:
     """``cid, day``, the hashed words ``users`` and ``ads`` of each row, and the ``slice`` it is dealt to."""
-    slices = max(impressions.sparkSession.sparkContext.defaultParallelism, -(-impressions.count() // ROWS_PER_SLICE))
     return impressions.select("cid", "day", _word_hashes(user_columns).alias("users"), _word_hashes(ad_columns).alias("ads"),
-                              F.pmod(F.xxhash64("cid"), F.lit(slices)).cast("int").alias("slice"))
+                              _slice_of("cid", _slices(impressions)))
 
 
 def slice_crosses(rows: DataFrame) -> DataFrame:
     """The different crosses of each slice: ``slice, user, ad``."""
-    return (rows.select("slice", "users", "ads").repartition("slice")
-            .select("slice", "ads", F.explode("users").alias("user"))
-            .select("slice", "user", F.explode("ads").alias("ad")).distinct())
+    return rows.groupBy("slice").applyInArrow(ask_slice, "slice int, user long, ad long")
 
 
 def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr",
@@ -137,11 +165,12 @@ def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr"
     ``matched`` counts the crosses found (repeats counted), ``score`` is null when none is.  The rows are dealt to
     slices, and each slice asks once for every different cross in it.  So neither the many crosses of each row
     nor the whole lookup table are shuffled to a task, and a cross that most rows have is no hot key.
-    A cross is known by two 64-bit hashes, one per side.
+    A cross is known by ``HASHED_KEY``, which ``lookup`` may have in place of the names.
     """
     rows = sliced_words(impressions, user_columns, ad_columns)
-    table = (lookup.filter(F.col(value_col).isNotNull())
-             .select(F.xxhash64("cf", "cv").alias("user"), F.xxhash64("af", "av").alias("ad"), F.col(value_col).alias("rate")))
+    if "user" not in lookup.columns:
+        lookup = lookup.select(F.xxhash64("cf", "cv").alias("user"), F.xxhash64("af", "av").alias("ad"), value_col)
+    table = lookup.filter(F.col(value_col).isNotNull()).select(*HASHED_KEY, F.col(value_col).alias("rate"))
     rates = slice_crosses(rows).join(table, ["user", "ad"]).select(F.col("slice").alias("of"), "user", "ad", "rate")
     return (rows.groupBy("slice").cogroup(rates.groupBy("of"))
             .applyInArrow(score_slice, "cid string, day date, matched int, score double"))
@@ -149,4 +178,4 @@ def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr"
 
 def count_rate_lookup(counts: DataFrame) -> DataFrame:
     """Full count table as a lookup with rate clicks / shows (0 for crosses without clicks)."""
-    return counts.select(*CROSS_KEY, (F.col("clicks") / F.col("shows")).alias("ctr"))
+    return counts.select(*_key(counts), (F.col("clicks") / F.col("shows")).alias("ctr"))

@@ -1,7 +1,9 @@
-"""Scores the impressions of one slice with the rates that were found for its crosses."""
+"""Counts the crosses of one slice of impressions, and scores them with the rates that were found for its crosses."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,57 @@ def _lists(column: pa.ChunkedArray, known: np.ndarray) -> tuple[np.ndarray, np.n
     return np.cumsum(sizes) - sizes, sizes, np.where(known[places] == words, places, -1)
 
 
+def _crosses(rows: pa.Table, users: np.ndarray, ads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some row numbers at a time, with the crosses of each as ``place in users * len(ads) + place in ads``, or -1."""
+    user_start, user_size, user = _lists(rows["users"], users)
+    ad_start, ad_size, ad = _lists(rows["ads"], ads)
+    # Rows with equally many words form one dense block.
+    shapes, shape_of = np.unique(np.stack([user_size, ad_size]), axis=1, return_inverse=True)
+    by_shape = np.split(np.argsort(shape_of, kind="stable"), np.cumsum(np.bincount(shape_of))[:-1])
+    for (u, a), members in zip(shapes.T, by_shape):
+        step = max(1, CROSSES_PER_STEP // (u * a))
+        for part in (members[i:i + step] for i in range(0, len(members), step)):
+            us = user[user_start[part][:, None] + np.arange(u)][:, :, None]
+            as_ = ad[ad_start[part][:, None] + np.arange(a)][:, None, :]
+            yield part, np.where((us < 0) | (as_ < 0), -1, us * len(ads) + as_).reshape(len(part), -1)
+
+
+def _summed(parts: list[pa.Table]) -> pa.Table:
+    sums = pa.concat_tables(parts).group_by("cross", use_threads=False).aggregate([("clicks", "sum"), ("shows", "sum")])
+    return sums.select(["cross", "clicks_sum", "shows_sum"]).rename_columns(["cross", "clicks", "shows"])
+
+
+def _count(rows: pa.Table, clicks: np.ndarray, shows: np.ndarray) -> pa.Table:
+    """``user, ad, clicks, shows`` of each different cross, given the clicks and shows of each row."""
+    users, ads = (np.unique(pc.list_flatten(rows[side]).to_numpy()) for side in ("users", "ads"))
+    parts: list[pa.Table] = []
+    for part, found in _crosses(rows, users, ads):
+        each = found.shape[1]
+        parts.append(_summed([pa.table({"cross": found.ravel(), "clicks": np.repeat(clicks[part], each), "shows": np.repeat(shows[part], each)})]))
+        if len(parts) > 8:
+            parts = [_summed(parts)]
+    # In order of the crosses, neighbors have equal words, which makes the shuffled blocks small.
+    sums = _summed(parts).sort_by("cross")
+    cross = sums["cross"].to_numpy()
+    return pa.table({"user": users[cross // len(ads)], "ad": ads[cross % len(ads)], "clicks": sums["clicks"], "shows": sums["shows"]})
+
+
+def count_slice(rows: pa.Table, weights: pa.Table) -> pa.Table:
+    """``user, ad, clicks, shows`` of the crosses of rows with word lists ``users`` and ``ads``, given ``cid, weight`` of clicks."""
+    if not rows.num_rows:
+        return pa.table({c: pa.array([], pa.int64()) for c in ("user", "ad", "clicks", "shows")})
+    at = pc.index_in(rows["cid"], weights["cid"].combine_chunks(), skip_nulls=True)
+    weight = weights["weight"].cast(pa.int64()).take(at)
+    return _count(rows, weight.fill_null(0).to_numpy(), weight.fill_null(1).to_numpy())
+
+
+def ask_slice(rows: pa.Table) -> pa.Table:
+    """``slice, user, ad``: the different crosses of the rows of a slice."""
+    none = np.zeros(rows.num_rows, dtype=np.int64)
+    asked = _count(rows, none, none)
+    return pa.table({"slice": pa.array(np.full(asked.num_rows, rows["slice"][0].as_py(), dtype=np.int32)), "user": asked["user"], "ad": asked["ad"]})
+
+
 def score_slice(rows: pa.Table, rates: pa.Table) -> pa.Table:
     """``cid, day, matched, score`` for rows with word lists ``users`` and ``ads``, given ``user, ad, rate`` of crosses.
 
@@ -31,20 +84,10 @@ def score_slice(rows: pa.Table, rates: pa.Table) -> pa.Table:
         keys = user_at * len(ads) + ad_at
         order = np.argsort(keys)
         keys, values = keys[order], rates["rate"].to_numpy()[order]
-        user_start, user_size, user = _lists(rows["users"], users)
-        ad_start, ad_size, ad = _lists(rows["ads"], ads)
-        # Rows with equally many words form one dense block.
-        shapes, shape_of = np.unique(np.stack([user_size, ad_size]), axis=1, return_inverse=True)
-        by_shape = np.split(np.argsort(shape_of, kind="stable"), np.cumsum(np.bincount(shape_of))[:-1])
-        for (u, a), members in zip(shapes.T, by_shape):
-            step = max(1, CROSSES_PER_STEP // (u * a))
-            for part in (members[i:i + step] for i in range(0, len(members), step)):
-                us = user[user_start[part][:, None] + np.arange(u)][:, :, None]
-                as_ = ad[ad_start[part][:, None] + np.arange(a)][:, None, :]
-                wanted = np.where((us < 0) | (as_ < 0), -1, us * len(ads) + as_).reshape(len(part), -1)
-                at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-                found = keys[at] == wanted
-                matched[part] = found.sum(axis=1)
-                total[part] = np.cumsum(np.sort(np.where(found, values[at], 0.0), axis=1), axis=1)[:, -1]
+        for part, wanted in _crosses(rows, users, ads):
+            at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            found = keys[at] == wanted
+            matched[part] = found.sum(axis=1)
+            total[part] = np.cumsum(np.sort(np.where(found, values[at], 0.0), axis=1), axis=1)[:, -1]
     score = pa.array(total / np.maximum(matched, 1), mask=matched == 0)
     return pa.table({"cid": rows["cid"], "day": rows["day"], "matched": pa.array(matched), "score": score})

@@ -133,12 +133,12 @@ def rollup_report(daily: DataFrame, days) -> DataFrame:
 
 def cross_rate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = impressions(spark, data_dir)
-    return crosses.score_rows(imp, cross_rates(spark, data_dir))
+    return crosses.score_rows(imp, crosses.cross_rates(crosses.cross_counts(imp, weights(spark, data_dir), hashed=True)))
 
 
 def cross_count_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     imp = impressions(spark, data_dir)
-    return crosses.score_rows(imp, crosses.count_rate_lookup(cross_feature_counts(spark, data_dir)))
+    return crosses.score_rows(imp, crosses.count_rate_lookup(crosses.cross_counts(imp, weights(spark, data_dir), hashed=True)))
 
 
 def cross_rate_scoring_by_day(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE,

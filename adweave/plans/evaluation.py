@@ -15,7 +15,7 @@ def profile_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ranks(imp: DataFrame, rate_rows: DataFrame, w: DataFrame) -> DataFrame:
-    rates = crosses.cross_rates(crosses.cross_counts(rate_rows, w))
+    rates = crosses.cross_rates(crosses.cross_counts(rate_rows, w, hashed=True))
     scores = crosses.score_rows(imp, rates)
     return ranking.profile_click_ranks(imp, scores, w)
 
@@ -46,7 +46,7 @@ def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression rows with click label and cross-rate score; rows without a score left out."""
     imp = impressions(spark, data_dir)
     w = weights(spark, data_dir)
-    rates = crosses.cross_rates(crosses.cross_counts(imp, w))
+    rates = crosses.cross_rates(crosses.cross_counts(imp, w, hashed=True))
     clicked = w.select("cid", F.lit(1).alias("_c"))
     return (crosses.score_rows(imp, rates).filter(F.col("score").isNotNull()).join(clicked, "cid", "left")
             .select("cid", F.coalesce("_c", F.lit(0)).alias("label"), "score"))

@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from adweave.operators import crosses
 from adweave.operators.crosses import (
@@ -59,6 +60,25 @@ def test_cross_counts_equal_brute_force(inputs):
     assert got[("pub_cat2", "ad_bundle", "news", "com.a")] == (40, 40)
 
 
+def test_hashed_counts_are_those_of_the_named_crosses(spark, inputs, monkeypatch):
+    imps, weights = inputs
+    monkeypatch.setattr("adweave.operators.slice_scores.CROSSES_PER_STEP", 150)  # a row or two at a time
+    names = cross_counts(imps, weights).select(F.xxhash64("cf", "cv"), F.xxhash64("af", "av"), "clicks", "shows")
+    counts = cross_counts(imps, weights, hashed=True)
+    assert sorted(map(tuple, counts.collect())) == sorted(map(tuple, names.collect()))
+    assert cross_counts(imps.limit(0), weights, hashed=True).count() == 0
+    unclicked = cross_counts(imps, weights.limit(0), hashed=True).agg(F.sum("clicks"), F.sum("shows")).first()
+    assert tuple(unclicked) == (0, sum(shows for _, shows in _brute_counts(ROWS, []).values()))
+
+
+def test_scoring_shuffles_the_impressions_once(inputs):
+    imps, weights = inputs
+    scores = score_rows(imps, cross_rates(cross_counts(imps, weights, hashed=True)))
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("Initial Plan")[0].count("ReusedExchange") >= 2
+
+
 def test_merge_adds_and_keeps_missing_crosses(spark, inputs):
     imps, weights = inputs
     counts = cross_counts(imps, weights)
