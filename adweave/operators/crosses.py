@@ -12,11 +12,11 @@ a tenth of all rows) is summed map-side as well.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adweave.functions.text import split_bar
-from adweave.operators.slice_scores import ask_slice, count_slice, score_slice
+from adweave.operators.slice_scores import ask_slice, count_slice, score_clicked_slice, score_slice
 from adweave.sources.tables import AD_COLUMNS, USER_COLUMNS
 
 CROSS_KEY = ["cf", "af", "cv", "av"]
@@ -85,12 +85,16 @@ def _hashed_counts(impressions: DataFrame, weights: DataFrame, user_columns, ad_
     So neither words nor the crosses of single rows are shuffled.  ``score_rows`` deals the same impressions in the same
     way, and Spark then shuffles them once for both.
     """
-    clicked = weights.select("cid", "weight", _slice_of("cid", _slices(impressions)))
-    return (sliced_words(impressions, user_columns, ad_columns).groupBy("slice").cogroup(clicked.groupBy("slice"))
-            .applyInArrow(count_slice, "user long, ad long, clicks long, shows long")
+    rows = sliced_words(impressions, user_columns, ad_columns)
+    return (_slice_counts(rows, weights.select("cid", "weight", _slice_of("cid", _slices(impressions))))
             .groupBy(*HASHED_KEY).agg(F.sum("clicks").alias("clicks"), F.sum("shows").alias("shows")))
 
 
+def _slice_counts(rows: DataFrame, clicked: DataFrame) -> DataFrame:
+    return (rows.groupBy("slice").cogroup(clicked.groupBy("slice"))
+            .applyInArrow(count_slice, "slice int, user long, ad long, clicks long, shows long"))
+
+
 def merge_counts(*tables: DataFrame) -> DataFrame:
     """Add count tables per cross; a cross missing in a table counts 0, 0."""
     union = tables[0].select(*CROSS_KEY, "clicks", "shows")
@@ -147,10 +151,15 @@ def _slice_of(cid: str, slices: int) -> Column:
     return F.pmod(F.xxhash64(cid), F.lit(slices)).cast("int").alias("slice")
 
 
-def sliced_words(impressions: DataFrame, user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS) -> DataFrame:
-    """``cid, day``, the hashed words ``users`` and ``ads`` of each row, and the ``slice`` it is dealt to."""
+def sliced_words(impressions: DataFrame, user_columns=USER_COLUMNS, ad_columns=AD_COLUMNS,
+                 counted: Column | None = None, scored: Column | None = None) -> DataFrame:
+    """``cid, day``, the hashed words ``users`` and ``ads`` of each row, the ``slice`` it is dealt to, and what it is for.
+
+    Without a condition all rows are ``counted``, and all are ``scored``.
+    """
+    flag = lambda condition, name: (F.lit(True) if condition is None else condition).alias(name)
     return impressions.select("cid", "day", _word_hashes(user_columns).alias("users"), _word_hashes(ad_columns).alias("ads"),
-                              _slice_of("cid", _slices(impressions)))
+                              _slice_of("cid", _slices(impressions)), flag(counted, "counted"), flag(scored, "scored"))
 
 
 def slice_crosses(rows: DataFrame) -> DataFrame:
@@ -176,6 +185,28 @@ def score_rows(impressions: DataFrame, lookup: DataFrame, value_col: str = "ctr"
             .applyInArrow(score_slice, "cid string, day date, matched int, score double"))
 
 
+def score_by_clicks(impressions: DataFrame, weights: DataFrame, counted: Column | None = None, scored: Column | None = None,
+                    unclicked: bool = False) -> DataFrame:
+    """Score impressions with the click rates of the crosses of impressions: ``cid, day, matched, score, weight``.
+
+    The rates come from the rows that are ``counted``, and the ``scored`` ones get a score; without a condition all are.  With
+    ``unclicked`` a cross without clicks has rate 0, else it has none.  ``weight`` is the click weight of the id, null without a click.
+
+    The result is that of ``score_rows`` with the rates of ``cross_counts``.  But each slice of impressions sends its counts
+    once and gets the rates of its crosses back, so it needn't ask for them apart, and clicks aren't joined with the scores again.
+    """
+    rows = sliced_words(impressions, counted=counted, scored=scored)
+    clicked = weights.select("cid", "weight", _slice_of("cid", _slices(impressions)))
+    # A cross has at most one row for each slice.
+    cross = Window.partitionBy(*HASHED_KEY)
+    counts = _slice_counts(rows, clicked).select("slice", *HASHED_KEY, F.sum("clicks").over(cross).alias("clicks"), F.sum("shows").over(cross).alias("shows"))
+    rates = (counts.filter(F.col("slice").isNotNull() & (F.col("shows" if unclicked else "clicks") != 0))
+             .select("slice", *HASHED_KEY, (F.col("clicks") / F.col("shows")).alias("rate")))
+    found = rates.unionByName(clicked, allowMissingColumns=True).withColumnRenamed("slice", "of")
+    return (rows.groupBy("slice").cogroup(found.groupBy("of"))
+            .applyInArrow(score_clicked_slice, "cid string, day date, matched int, score double, weight int"))
+
+
 def count_rate_lookup(counts: DataFrame) -> DataFrame:
     """Full count table as a lookup with rate clicks / shows (0 for crosses without clicks)."""
     return counts.select(*_key(counts), (F.col("clicks") / F.col("shows")).alias("ctr"))

@@ -36,39 +36,53 @@ def _crosses(rows: pa.Table, users: np.ndarray, ads: np.ndarray) -> Iterator[tup
 
 
 def _summed(parts: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(parts).group_by("cross", use_threads=False).aggregate([("clicks", "sum"), ("shows", "sum")])
-    return sums.select(["cross", "clicks_sum", "shows_sum"]).rename_columns(["cross", "clicks", "shows"])
+    sums = pa.concat_tables(parts).group_by("cross", use_threads=False).aggregate([("clicks", "sum"), ("shows", "sum"), ("asked", "max")])
+    return sums.select(["cross", "clicks_sum", "shows_sum", "asked_max"]).rename_columns(["cross", "clicks", "shows", "asked"])
 
 
-def _count(rows: pa.Table, clicks: np.ndarray, shows: np.ndarray) -> pa.Table:
-    """``user, ad, clicks, shows`` of each different cross, given the clicks and shows of each row."""
+def _count(rows: pa.Table, clicks: np.ndarray, shows: np.ndarray, asked: np.ndarray) -> pa.Table:
+    """``user, ad, clicks, shows, asked`` of each different cross, given these of each row; one row that asks for a cross is enough."""
     users, ads = (np.unique(pc.list_flatten(rows[side]).to_numpy()) for side in ("users", "ads"))
     parts: list[pa.Table] = []
     for part, found in _crosses(rows, users, ads):
         each = found.shape[1]
-        parts.append(_summed([pa.table({"cross": found.ravel(), "clicks": np.repeat(clicks[part], each), "shows": np.repeat(shows[part], each)})]))
+        parts.append(_summed([pa.table({"cross": found.ravel()} | {name: np.repeat(of_row[part], each) for name, of_row in
+                                                                    (("clicks", clicks), ("shows", shows), ("asked", asked))})]))
         if len(parts) > 8:
             parts = [_summed(parts)]
     # In order of the crosses, neighbors have equal words, which makes the shuffled blocks small.
     sums = _summed(parts).sort_by("cross")
     cross = sums["cross"].to_numpy()
-    return pa.table({"user": users[cross // len(ads)], "ad": ads[cross % len(ads)], "clicks": sums["clicks"], "shows": sums["shows"]})
+    return pa.table({"user": users[cross // len(ads)], "ad": ads[cross % len(ads)], "clicks": sums["clicks"], "shows": sums["shows"],
+                     "asked": sums["asked"]})
 
 
-def count_slice(rows: pa.Table, weights: pa.Table) -> pa.Table:
-    """``user, ad, clicks, shows`` of the crosses of rows with word lists ``users`` and ``ads``, given ``cid, weight`` of clicks."""
+def _weights(rows: pa.Table, clicks: pa.Table) -> pa.ChunkedArray:
+    """The click weight of each row, null without a click, given ``cid, weight`` of clicks."""
+    return clicks["weight"].cast(pa.int64()).take(pc.index_in(rows["cid"], clicks["cid"].combine_chunks(), skip_nulls=True))
+
+
+def count_slice(rows: pa.Table, clicks: pa.Table) -> pa.Table:
+    """``slice, user, ad, clicks, shows`` of the crosses of rows with word lists ``users`` and ``ads``, given ``cid, weight`` of clicks.
+
+    Only rows that are ``counted`` add clicks and shows.  The slice is null for a cross that no row has which is ``scored``.
+    """
     if not rows.num_rows:
-        return pa.table({c: pa.array([], pa.int64()) for c in ("user", "ad", "clicks", "shows")})
-    at = pc.index_in(rows["cid"], weights["cid"].combine_chunks(), skip_nulls=True)
-    weight = weights["weight"].cast(pa.int64()).take(at)
-    return _count(rows, weight.fill_null(0).to_numpy(), weight.fill_null(1).to_numpy())
+        return pa.table({"slice": pa.array([], pa.int32())} | {c: pa.array([], pa.int64()) for c in ("user", "ad", "clicks", "shows")})
+    weight, counted = _weights(rows, clicks), rows["counted"].to_numpy()
+    sums = _count(rows, weight.fill_null(0).to_numpy() * counted, weight.fill_null(1).to_numpy() * counted, rows["scored"].to_numpy().astype(np.int8))
+    return _with_slice(rows, sums).select(["slice", "user", "ad", "clicks", "shows"])
+
+
+def _with_slice(rows: pa.Table, crosses: pa.Table) -> pa.Table:
+    of = np.full(crosses.num_rows, rows["slice"][0].as_py(), dtype=np.int32)
+    return crosses.append_column("slice", pa.array(of, mask=crosses["asked"].to_numpy() == 0))
 
 
 def ask_slice(rows: pa.Table) -> pa.Table:
     """``slice, user, ad``: the different crosses of the rows of a slice."""
     none = np.zeros(rows.num_rows, dtype=np.int64)
-    asked = _count(rows, none, none)
-    return pa.table({"slice": pa.array(np.full(asked.num_rows, rows["slice"][0].as_py(), dtype=np.int32)), "user": asked["user"], "ad": asked["ad"]})
+    return _with_slice(rows, _count(rows, none, none, none + 1)).select(["slice", "user", "ad"])
 
 
 def score_slice(rows: pa.Table, rates: pa.Table) -> pa.Table:
@@ -91,3 +105,10 @@ def score_slice(rows: pa.Table, rates: pa.Table) -> pa.Table:
             total[part] = np.cumsum(np.sort(np.where(found, values[at], 0.0), axis=1), axis=1)[:, -1]
     score = pa.array(total / np.maximum(matched, 1), mask=matched == 0)
     return pa.table({"cid": rows["cid"], "day": rows["day"], "matched": pa.array(matched), "score": score})
+
+
+def score_clicked_slice(rows: pa.Table, found: pa.Table) -> pa.Table:
+    """``cid, day, matched, score, weight`` of the rows that are ``scored``; ``found`` has rates of crosses and, without a rate, clicks."""
+    rows = rows.filter(rows["scored"])
+    scores = score_slice(rows, found.filter(found["rate"].is_valid()))
+    return scores.append_column("weight", _weights(rows, found.filter(found["rate"].is_null())).cast(pa.int32()))

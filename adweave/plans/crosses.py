@@ -132,13 +132,11 @@ def rollup_report(daily: DataFrame, days) -> DataFrame:
 
 
 def cross_rate_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    imp = impressions(spark, data_dir)
-    return crosses.score_rows(imp, crosses.cross_rates(crosses.cross_counts(imp, weights(spark, data_dir), hashed=True)))
+    return crosses.score_by_clicks(impressions(spark, data_dir), weights(spark, data_dir)).drop("weight")
 
 
 def cross_count_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    imp = impressions(spark, data_dir)
-    return crosses.score_rows(imp, crosses.count_rate_lookup(crosses.cross_counts(imp, weights(spark, data_dir), hashed=True)))
+    return crosses.score_by_clicks(impressions(spark, data_dir), weights(spark, data_dir), unclicked=True).drop("weight")
 
 
 def cross_rate_scoring_by_day(spark: SparkSession, data_dir: str, train_before: str = TRAIN_BEFORE,

@@ -44,12 +44,8 @@ def profile_rank_evaluation(spark: SparkSession, data_dir: str, train_before: st
 
 def scored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impression rows with click label and cross-rate score; rows without a score left out."""
-    imp = impressions(spark, data_dir)
-    w = weights(spark, data_dir)
-    rates = crosses.cross_rates(crosses.cross_counts(imp, w, hashed=True))
-    clicked = w.select("cid", F.lit(1).alias("_c"))
-    return (crosses.score_rows(imp, rates).filter(F.col("score").isNotNull()).join(clicked, "cid", "left")
-            .select("cid", F.coalesce("_c", F.lit(0)).alias("label"), "score"))
+    scores = crosses.score_by_clicks(impressions(spark, data_dir), weights(spark, data_dir))
+    return scores.filter(F.col("score").isNotNull()).select("cid", F.col("weight").isNotNull().cast("int").alias("label"), "score")
 
 
 def pairwise_auc(spark: SparkSession, data_dir: str) -> DataFrame:

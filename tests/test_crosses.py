@@ -125,3 +125,25 @@ def test_each_slice_asks_once_for_a_cross_and_scores_do_not_depend_on_slices(spa
     asked = crosses.slice_crosses(crosses.sliced_words(imps))
     assert asked.count() == 15 * 16 * 6  # slices, user words, ad words; the rows have 300 * 16 * 4 crosses
     assert len({(r[3], int(r[0][1:]) % 3) for r in whole}) == 3
+
+
+@pytest.mark.parametrize("unclicked", [False, True])
+def test_rates_sent_back_to_the_slices_score_like_a_lookup(spark, inputs, monkeypatch, unclicked):
+    imps, weights = inputs
+    monkeypatch.setattr(crosses, "ROWS_PER_SLICE", 2)
+    early = F.col("cid") < "c3"
+    rates = count_rate_lookup if unclicked else cross_rates
+    clicks = {r.cid: r.weight for r in weights.collect()}
+    for counted, scored in ((None, None), (early, ~early)):
+        part = lambda rows: imps if rows is None else imps.filter(rows)
+        want = score_rows(part(scored), rates(cross_counts(part(counted), weights, hashed=True))).collect()
+        got = crosses.score_by_clicks(imps, weights, counted, scored, unclicked)
+        assert want and sorted(map(repr, map(tuple, got.collect()))) == sorted(repr((*r, clicks.get(r.cid))) for r in want)
+
+
+def test_scoring_shuffles_crosses_to_their_counts_and_back_only(inputs):
+    imps, weights = inputs
+    scores = crosses.score_by_clicks(imps, weights)
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert "Join" not in plan and plan.count("FlatMapCoGroupsInArrow") == 2 and "ReusedExchange" in plan
