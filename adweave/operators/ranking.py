@@ -42,14 +42,18 @@ def profile_click_ranks(impressions: DataFrame, scores: DataFrame, weights: Data
     tasks.
     """
     w = weights.select("cid", F.col("weight").alias("_w"))
-    base = (impressions.select("cid", profile_key().alias("profile"), ad_key().alias("ad"))
+    # Most profiles have no click.  A hash of the profile is enough to leave them out early: one that stays
+    # by a collision has no clicked row to return.
+    hashed = F.xxhash64(profile_key()).alias("_hash")
+    clicked = (impressions.select("cid", hashed).join(w.filter(F.col("_w") > 0), "cid", "left_semi")
+               .select("_hash").distinct())
+    base = (impressions.select("cid", profile_key().alias("profile"), ad_key().alias("ad"), hashed)
+            .join(clicked, "_hash", "left_semi").drop("_hash")
             .join(w, "cid", "left")
             .withColumn("weight", F.coalesce("_w", F.lit(0)).cast("int")).drop("_w"))
     # Scores are per id (copies of an id are equal), so one row per id is joined.
     per_id = scores.select("cid", "score").dropDuplicates(["cid"])
-    clicked_profiles = base.filter(F.col("weight") > 0).select("profile").distinct()
-    scored = (base.join(clicked_profiles, "profile", "left_semi")
-              .join(per_id, "cid", "inner")
+    scored = (base.join(per_id, "cid", "inner")
               .filter(F.col("score").isNotNull()))
     ranked = position_in_group(scored, ["profile"],
                                [F.desc("score"), F.asc("weight"), F.asc("ad"), F.asc("cid")],

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adweave.operators import crosses, metrics, ranking
-from adweave.plans.common import TRAIN_BEFORE, before, from_day, impressions, out_dir, weights
+from adweave.plans.common import TRAIN_BEFORE, from_day, impressions, out_dir, weights
 from adweave.sinks.tables import write_parquet
 
 
@@ -14,15 +14,9 @@ def profile_click_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.profile_click_summary(impressions(spark, data_dir), weights(spark, data_dir))
 
 
-def _ranks(imp: DataFrame, rate_rows: DataFrame, w: DataFrame) -> DataFrame:
-    rates = crosses.cross_rates(crosses.cross_counts(rate_rows, w, hashed=True))
-    scores = crosses.score_rows(imp, rates)
-    return ranking.profile_click_ranks(imp, scores, w)
-
-
 def profile_click_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
-    imp = impressions(spark, data_dir)
-    return _ranks(imp, imp, weights(spark, data_dir))
+    imp, w = impressions(spark, data_dir), weights(spark, data_dir)
+    return ranking.profile_click_ranks(imp, crosses.score_by_clicks(imp, w), w)
 
 
 def rank_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +29,9 @@ def profile_rank_evaluation(spark: SparkSession, data_dir: str, train_before: st
     imp = impressions(spark, data_dir)
     w = weights(spark, data_dir)
     root = out_dir(spark, "profile_rank_evaluation", output)
-    ranks = _ranks(from_day(imp, train_before), before(imp, train_before), w)
+    early = F.col("day") < F.lit(train_before).cast("date")
+    scores = crosses.score_by_clicks(imp, w, counted=early, scored=~early)
+    ranks = ranking.profile_click_ranks(from_day(imp, train_before), scores, w)
     write_parquet(ranks, f"{root}/ranks")
     hist = ranking.rank_histogram(spark.read.parquet(f"{root}/ranks"))
     write_parquet(hist, f"{root}/histogram")
